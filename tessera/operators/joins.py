@@ -1,0 +1,20 @@
+"""Join helpers.
+
+A dimension is broadcast only after its row count has been measured against a
+bound; past the bound the join is left to Spark's sort-merge join with
+adaptive skew splitting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    rows = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
