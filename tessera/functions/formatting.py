@@ -43,7 +43,7 @@ def truncate_label(label: Column, width: int = 40) -> Column:
 
 def percent_half_even(rate: Column) -> Column:
     """A percentage with one decimal, rounded half to even: 6.25 prints 6.2."""
-    return F.format_number(rate, "0.0")
+    return F.call_function("format_number", rate, F.lit("0.0"))
 
 
 def double_text(value: Column) -> Column:

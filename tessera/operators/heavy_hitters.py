@@ -19,30 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    lowered = counts - cut
-    return lowered[lowered > 0]
+def misra_gries(items: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """(item, count) lower-bound estimates; each is within N/(capacity+1) of the truth."""
 
+    # Defined here so the task closure carries its own code to the executors.
+    def prune(counts: pd.Series) -> pd.Series:
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        lowered = counts - cut
+        return lowered[lowered > 0]
 
-def _summarise(capacity: int, column: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
             counts = counts.add(batch[column].value_counts(), fill_value=0).astype("int64")
             if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
+                counts = prune(counts)
+        counts = prune(counts)
         yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values})
 
-    return summarise
-
-
-def misra_gries(items: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """(item, count) lower-bound estimates; each is within N/(capacity+1) of the truth."""
-    summaries = items.select(column).mapInPandas(
-        _summarise(capacity, column), schema="item string, count long"
-    )
+    summaries = items.select(column).mapInPandas(summarise, schema="item string, count long")
     return summaries.groupBy("item").agg(F.sum("count").alias("count"))

@@ -2,12 +2,15 @@
 
 Jobs that must cut lineage, write result folders or keep streaming state do so
 under the session's checkpoint folder (``spark.checkpoint.dir``). On a cluster
-that folder must be on shared storage; the library never invents one.
+that folder must be on shared storage; only in local mode does the library
+fall back to a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -38,8 +42,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, as set by the cluster or the caller.
 
-    Raises when none is configured: results and state written to a folder only
-    one machine can see would be lost with that machine.
+    In local mode (one machine) an unset folder is replaced by a new temporary
+    one. On a cluster it must be configured: results and state written to a
+    folder only one machine can see would be lost with that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        warnings.warn(f"spark.checkpoint.dir is not set; using {folder} in local mode", stacklevel=2)
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder on shared storage"
     )

@@ -99,7 +99,7 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(good: DataFrame) -> DataFrame:
+def typed_records(good: DataFrame) -> DataFrame:
     fields = F.col("fields")
     cols = []
     for name, i in COLUMNS.items():
@@ -116,7 +116,7 @@ def _typed(good: DataFrame) -> DataFrame:
 
 def good_records(classified: DataFrame) -> DataFrame:
     """Good lines as typed records, verbatim repeats included."""
-    return _typed(classified.filter(F.col("kind") == "good"))
+    return typed_records(classified.filter(F.col("kind") == "good"))
 
 
 def load_store_rows(lines: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def load_store_rows(lines: DataFrame) -> DataFrame:
     good = classify_store_lines(lines).filter(F.col("kind") == "good")
     first = good.groupBy("fields").agg(F.min(F.struct("file", "line_no")).alias("first"))
     kept = first.select(F.col("first.file").alias("file"), F.col("first.line_no").alias("line_no"), "fields")
-    return _typed(kept)
+    return typed_records(kept)
 
 
 def store_rejects(lines: DataFrame) -> DataFrame:
