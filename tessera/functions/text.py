@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 # Characters trimmed from fields: everything up to and including U+0020.
 CONTROL_AND_SPACE_CLASS = "[\\x00-\\x20]"
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +18,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Remove characters up to U+0020 at both ends (tabs, CR, spaces, ...)."""
-    cls = CONTROL_AND_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+$", "")
+    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def rtrim_whitespace(c: Column | str) -> Column:

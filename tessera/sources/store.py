@@ -62,40 +62,54 @@ def _decimal_ok(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN) & c.try_cast(MONEY).isNotNull()
 
 
-def classify_store_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``kind`` (blank, header, reject, good), a reject
-    ``reason`` and, for good lines, the 21 unquoted trimmed ``fields``."""
-    line = F.col("line")
-    blank = is_blank(line)
-    header = F.regexp_replace(line, f"^{WHITESPACE_CLASS}+", "").startswith(HEADER_PREFIX)
-    fields = F.col("fields")
+def _reason(fields: Column, line: Column) -> Column:
+    """First failing check of a non-blank, non-header line, or null when good."""
 
     def field(i: int) -> Column:
         return F.get(fields, i)
 
-    quantity = field(COLUMNS["quantity"])
+    quantity = field(COLUMNS["quantity"]).try_cast("double")
     quantity_ok = (
-        quantity.rlike(DECIMAL_PATTERN)
-        & quantity.try_cast("double").isNotNull()
-        & ~F.isnan(quantity.try_cast("double"))
-        & (F.abs(quantity.try_cast("double")) != F.lit(float("inf")))
+        field(COLUMNS["quantity"]).rlike(DECIMAL_PATTERN)
+        & quantity.isNotNull()
+        & ~F.isnan(quantity)
+        & (F.abs(quantity) != F.lit(float("inf")))
     )
-    reason = (
+    return (
         F.when(~line.rlike(LINE_PATTERN) | (F.size(fields) != FIELD_COUNT), "field_count")
-        .when(
-            ~field(0).rlike(INTEGER_PATTERN) | field(0).try_cast("bigint").isNull(), "bad_row_id"
-        )
+        .when(~field(0).rlike(INTEGER_PATTERN) | field(0).try_cast("bigint").isNull(), "bad_row_id")
         .when(~_decimal_ok(field(COLUMNS["sales"])), "bad_sales")
         .when(~quantity_ok, "bad_quantity")
         .when(~_decimal_ok(field(COLUMNS["profit"])), "bad_profit")
     )
-    kind = F.when(blank, "blank").when(header, "header")
-    classified = lines.withColumn("fields", _fields(line)).withColumn(
-        "reason", F.when(~blank & ~header, reason)
+
+
+def classify_store_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``kind`` (blank, header, reject, good), a reject
+    ``reason`` and the unquoted trimmed ``fields``.
+
+    Fields and reason are computed together by one higher-order call, so a
+    filter on ``kind`` pushed towards the scan splits each line only once.
+    """
+    line = F.col("line")
+    blank = is_blank(line)
+    header = F.regexp_replace(line, f"^{WHITESPACE_CLASS}+", "").startswith(HEADER_PREFIX)
+    parsed = F.transform(
+        F.array(_fields(line)),
+        lambda f: F.struct(f.alias("fields"), _reason(f, line).alias("reason")),
+    )[0]
+    kind = (
+        F.when(blank, "blank")
+        .when(header, "header")
+        .when(F.col("_parsed.reason").isNotNull(), "reject")
+        .otherwise("good")
     )
-    return classified.withColumn(
+    classified = lines.withColumn("_parsed", parsed).withColumn("kind", kind)
+    return classified.select(
+        *lines.columns,
+        F.col("_parsed.fields").alias("fields"),
+        F.when(F.col("kind") == "reject", F.col("_parsed.reason")).alias("reason"),
         "kind",
-        kind.when(F.col("reason").isNotNull(), "reject").otherwise("good"),
     )
 
 
