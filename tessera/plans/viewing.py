@@ -228,27 +228,70 @@ def _completion_viewings(viewing_fact: DataFrame, once_per_member: bool) -> Data
     return pairs.agg(*completion_counts(F.col("completed")))
 
 
-def completion_rate_by_genre_country(
+def completion_groups(
     viewing_fact: DataFrame,
     title_dim: DataFrame,
     member_dim: DataFrame,
     once_per_member: bool = True,
 ) -> DataFrame:
-    """Share of completed viewings per primary genre and member home country.
+    """(genre, country, completed, total) over every counted viewing.
 
-    With ``once_per_member`` only the first viewing (smallest viewing id) of
-    each (member, title) pair counts; otherwise every viewing counts.
+    Viewings whose title has no genre or whose member has no country are kept
+    under a null genre or country, so one small table answers both the rates
+    (groups with both) and the coverage counts (all groups). The fact table
+    is read and deduplicated once for both.
     """
     pairs = _completion_viewings(viewing_fact, once_per_member)
-    with_genre = pairs.join(broadcast_if_small(titles_with_genre(title_dim)), "title_id")
+    genres = broadcast_if_small(titles_with_genre(title_dim))
+    with_genre = pairs.join(genres, "title_id", "left")
     per_member = with_genre.groupBy("member_id", "genre").agg(
         F.sum("completed").alias("completed"), F.sum("total").alias("total")
     )
-    matched = per_member.join(broadcast_if_small(members_with_country(member_dim)), "member_id")
-    groups = matched.groupBy("genre", "country").agg(
+    countries = broadcast_if_small(members_with_country(member_dim))
+    matched = per_member.join(countries, "member_id", "left")
+    return matched.groupBy("genre", "country").agg(
         F.sum("completed").alias("completed"), F.sum("total").alias("total")
     )
-    return groups.select("genre", "country", "completed", "total", rate())
+
+
+def rates_of_groups(groups: DataFrame) -> DataFrame:
+    """Completion rate of the groups that have both a genre and a country."""
+    both = groups.filter(F.col("genre").isNotNull() & F.col("country").isNotNull())
+    return both.select("genre", "country", "completed", "total", rate())
+
+
+def coverage_of_groups(groups: DataFrame, title_dim: DataFrame, member_dim: DataFrame) -> DataFrame:
+    """One row: titles with a genre, members with a country, viewings, matched, groups."""
+    both = F.col("genre").isNotNull() & F.col("country").isNotNull()
+    counted = groups.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("viewings"),
+        F.coalesce(F.sum(F.when(both, F.col("total"))), F.lit(0)).alias("matched"),
+        F.count_if(both).alias("groups"),
+    )
+    genres = titles_with_genre(title_dim).agg(F.count(F.lit(1)).alias("titles_with_genre"))
+    countries = members_with_country(member_dim).agg(
+        F.count(F.lit(1)).alias("members_with_country")
+    )
+    # Stack the one-row aggregates, then fold them into a single row.
+    names = ["titles_with_genre", "members_with_country", "viewings", "matched", "groups"]
+    stacked = genres.unionByName(countries, allowMissingColumns=True).unionByName(
+        counted, allowMissingColumns=True
+    )
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
+
+
+def completion_rate_by_genre_country(
+    viewing_fact: DataFrame,
+    title_dim: DataFrame,
+    member_dim: DataFrame,
+    once_per_member: bool = True,
+) -> DataFrame:
+    """Share of completed viewings per primary genre and member home country.
+
+    With ``once_per_member`` only the first viewing (smallest viewing id) of
+    each (member, title) pair counts; otherwise every viewing counts.
+    """
+    return rates_of_groups(completion_groups(viewing_fact, title_dim, member_dim, once_per_member))
 
 
 def completion_rate_every_viewing(
@@ -261,25 +304,8 @@ def completion_coverage_summary(
     viewing_fact: DataFrame, title_dim: DataFrame, member_dim: DataFrame
 ) -> DataFrame:
     """One row: titles with a genre, members with a country, viewings, matched, groups."""
-    genres = titles_with_genre(title_dim)
-    countries = members_with_country(member_dim)
-    pairs = _completion_viewings(viewing_fact, True)
-    matched = pairs.join(broadcast_if_small(genres), "title_id").join(
-        broadcast_if_small(countries), "member_id"
-    )
-    groups = completion_rate_by_genre_country(viewing_fact, title_dim, member_dim, True)
-    parts = [
-        genres.agg(F.count(F.lit(1)).alias("titles_with_genre")),
-        countries.agg(F.count(F.lit(1)).alias("members_with_country")),
-        pairs.agg(F.count(F.lit(1)).alias("viewings")),
-        matched.agg(F.count(F.lit(1)).alias("matched")),
-        groups.agg(F.count(F.lit(1)).alias("groups")),
-    ]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part, allowMissingColumns=True)
-    names = ["titles_with_genre", "members_with_country", "viewings", "matched", "groups"]
-    return combined.agg(*[F.max(c).alias(c) for c in names])
+    groups = completion_groups(viewing_fact, title_dim, member_dim, True)
+    return coverage_of_groups(groups, title_dim, member_dim)
 
 
 def completion_rate_by_device(viewing_fact: DataFrame) -> DataFrame:

@@ -69,45 +69,72 @@ REQUIRED = {
 }
 
 
-def classify_tpch_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``table``, ``stripped`` text, ``parts`` and a reject
-    ``reason`` (null for good lines); ``blank`` marks ignorable lines."""
-    file = F.col("file")
-    table = F.when(file.startswith(TABLE_PREFIXES["customers"]), "customers").when(
-        file.startswith(TABLE_PREFIXES["orders"]), "orders"
-    )
-    stripped = rtrim_whitespace(F.col("line"))
-    body = F.expr("substring(stripped, 1, length(stripped) - 1)")
-    with_parts = (
-        lines.withColumn("table", table)
-        .withColumn("stripped", stripped)
-        .withColumn("blank", F.col("stripped") == "")
-        .withColumn("parts", F.when(F.col("stripped").endswith("|"), F.split(body, "\\|", -1)))
-    )
+def _parts(stripped: Column) -> Column:
+    """Fields of a line ending with ``|`` (the text before it, split on ``|``)."""
+    body = F.substr(stripped, F.lit(1), F.length(stripped) - 1)
+    return F.when(stripped.endswith("|"), F.split(body, "\\|", -1))
+
+
+def _reason(table: Column, stripped: Column, parts: Column) -> Column:
+    """First failing check of a non-blank line, or null when good."""
     bad_value = F.lit(False)
     for name in ("customers", "orders"):
-        typed = _typed_fields(name, F.col("parts"))
+        typed = _typed_fields(name, parts)
         missing = F.lit(False)
         for field in REQUIRED[name]:
             missing = missing | typed[field].isNull()
-        bad_value = F.when(F.col("table") == name, missing).otherwise(bad_value)
-    expected = F.when(F.col("table") == "customers", FIELD_COUNTS["customers"]).otherwise(
+        bad_value = F.when(table == name, missing).otherwise(bad_value)
+    expected = F.when(table == "customers", FIELD_COUNTS["customers"]).otherwise(
         FIELD_COUNTS["orders"]
     )
-    reason = (
-        F.when(F.col("table").isNull(), "unknown_file")
-        .when(~F.col("stripped").endswith("|"), "no_terminator")
-        .when(F.size("parts") != expected, "field_count")
+    return (
+        F.when(table.isNull(), "unknown_file")
+        .when(~stripped.endswith("|"), "no_terminator")
+        .when(F.size(parts) != expected, "field_count")
         .when(bad_value, "bad_value")
     )
-    return with_parts.withColumn("reason", F.when(~F.col("blank"), reason))
+
+
+def classify_tpch_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``table``, ``stripped`` text, ``parts`` and a reject
+    ``reason`` (null for good lines); ``blank`` marks ignorable lines.
+
+    The stripped text, its fields and the reason are computed by nested
+    higher-order calls over one-element arrays, so a filter on the reason
+    pushed towards the scan still strips and splits each line only once.
+    """
+    file = F.col("file")
+    table = F.when(file.startswith(TABLE_PREFIXES["customers"]), "customers").when(
+        file.startswith(TABLE_PREFIXES["orders"]), "orders"
+    )
+
+    def per_line(stripped: Column) -> Column:
+        return F.transform(
+            F.array(_parts(stripped)),
+            lambda parts: F.struct(
+                stripped.alias("stripped"),
+                parts.alias("parts"),
+                F.when(stripped != "", _reason(table, stripped, parts)).alias("reason"),
+            ),
+        )[0]
+
+    parsed = F.transform(F.array(rtrim_whitespace(F.col("line"))), per_line)[0]
+    return lines.withColumn("_parsed", parsed).select(
+        *lines.columns,
+        table.alias("table"),
+        F.col("_parsed.stripped").alias("stripped"),
+        (F.col("_parsed.stripped") == "").alias("blank"),
+        F.col("_parsed.parts").alias("parts"),
+        F.col("_parsed.reason").alias("reason"),
+    )
 
 
 def _parse(lines: DataFrame, table: str) -> DataFrame:
     classified = classify_tpch_lines(lines.filter(F.col("file").startswith(TABLE_PREFIXES[table])))
     good = classified.filter(~F.col("blank") & F.col("reason").isNull())
-    distinct_lines = good.select("stripped", "parts").dropDuplicates(["stripped"])
-    typed = _typed_fields(table, F.col("parts"))
+    # De-duplicate on the text alone (a hash aggregation), then split again.
+    distinct_lines = good.select("stripped").distinct()
+    typed = _typed_fields(table, _parts(F.col("stripped")))
     names = CUSTOMER_FIELDS if table == "customers" else ORDER_FIELDS
     return distinct_lines.select(*[typed[n].alias(n) for n in names])
 
