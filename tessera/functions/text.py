@@ -37,9 +37,16 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when((trimmed != "") & (F.upper(trimmed) != "NULL"), trimmed)
 
 
-def tokens(c: Column | str) -> Column:
-    """Array of the non-empty pieces of a value split on runs of ASCII whitespace."""
-    pieces = F.split(_col(c), f"{WHITESPACE_CLASS}+")
+def tokens(c: Column | str, keep_leading_empty: bool = False) -> Column:
+    """Array of the non-empty pieces of a value split on runs of ASCII whitespace.
+
+    With ``keep_leading_empty`` an indented, non-blank value also yields one
+    empty first token, as a plain split on whitespace runs does.
+    """
+    value = _col(c)
+    pieces = F.split(value, f"{WHITESPACE_CLASS}+")
+    if keep_leading_empty:
+        return F.filter(pieces, lambda t, i: (t != "") | ((i == 0) & ~is_blank(value)))
     return F.filter(pieces, lambda t: t != "")
 
 

@@ -19,12 +19,30 @@ from tessera.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows of ``order`` (which must be total), numbered 1..n."""
-    limited = df.orderBy(*order).limit(n)
+def top_n(
+    df: DataFrame,
+    order: Sequence[Column],
+    n: int,
+    rank_col: str = "rank",
+    pick: Sequence[Column] | None = None,
+) -> DataFrame:
+    """The first ``n`` rows of ``order`` (which must be total), numbered 1..n.
+
+    With ``pick`` the n rows are the first of that order instead (for
+    example the reverse of ``order``, to keep the worst n) and are still
+    numbered in ``order``.
+    """
+    limited = df.orderBy(*(pick or order)).limit(n)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def keep_order(best: Sequence[Column], worst: Sequence[Column], keep: str) -> Sequence[Column] | None:
+    """The ``pick`` order for ``top_n``: None for keep="best", ``worst`` for "worst"."""
+    if keep not in ("best", "worst"):
+        raise ValueError(f"keep must be 'best' or 'worst', got {keep!r}")
+    return None if keep == "best" else worst
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str],

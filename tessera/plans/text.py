@@ -23,9 +23,18 @@ from tessera.sources import tables
 from tessera.sources.sinks import write_tsv
 
 
-def raw_tokens(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per raw token of ``col``: (``*keep``, token)."""
-    return lines.select(*keep, F.explode(tokens(F.col(col))).alias("token"))
+def raw_tokens(
+    lines: DataFrame,
+    col: str = "value",
+    keep: tuple[str, ...] = (),
+    keep_leading_empty: bool = False,
+) -> DataFrame:
+    """One row per raw token of ``col``: (``*keep``, token).
+
+    ``keep_leading_empty`` also emits an empty token for each indented
+    non-blank line.
+    """
+    return lines.select(*keep, F.explode(tokens(F.col(col), keep_leading_empty)).alias("token"))
 
 
 def cleaned_words(
@@ -44,9 +53,12 @@ def word_count(
     return counts.filter(F.col("count") >= min_count)
 
 
-def word_count_raw(lines: DataFrame, col: str = "value") -> DataFrame:
+def word_count_raw(
+    lines: DataFrame, col: str = "value", keep_leading_empty: bool = False
+) -> DataFrame:
     """Every distinct raw token with its number of occurrences."""
-    return raw_tokens(lines, col).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    raw = raw_tokens(lines, col, keep_leading_empty=keep_leading_empty)
+    return raw.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
 def validate_k(k) -> int:
@@ -59,10 +71,13 @@ def validate_k(k) -> int:
     return k
 
 
-def top_k_words(lines: DataFrame, k: int = 10, col: str = "value") -> DataFrame:
+def top_k_words(
+    lines: DataFrame, k: int = 10, col: str = "value", keep_leading_empty: bool = False
+) -> DataFrame:
     """The k most frequent raw tokens, ties by token in byte order, positions 1..k."""
     k = validate_k(k)
-    ranked = top_n(word_count_raw(lines, col), [F.col("count").desc(), F.col("token")], k, "position")
+    counts = word_count_raw(lines, col, keep_leading_empty)
+    ranked = top_n(counts, [F.col("count").desc(), F.col("token")], k, "position")
     return ranked.select("position", "token", "count")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.costs import production_cost, stars
 from tessera.functions.text import trim_control
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.ranking import top_n, top_n_per_group
+from tessera.operators.ranking import keep_order, top_n, top_n_per_group
 from tessera.plans.common import (
     COUNTRIES_CTE,
     FINITE_SQL,
@@ -98,12 +98,20 @@ def title_totals(viewing_fact: DataFrame, nonzero: bool = False) -> DataFrame:
     return v.groupBy("title_id").agg(F.sum("seconds").alias("total"))
 
 
-def top_titles_by_hours(viewing_fact: DataFrame, title_dim: DataFrame, n: int = 100) -> DataFrame:
-    """The n titles with most hours watched, ties by title id, ranked 1..n."""
+def top_titles_by_hours(
+    viewing_fact: DataFrame, title_dim: DataFrame, n: int = 100, keep: str = "best"
+) -> DataFrame:
+    """The n titles with most hours watched, ties by title id, ranked 1..n.
+
+    ``keep="worst"`` keeps the n titles with the fewest hours instead, still
+    ranked most-watched first.
+    """
     totals = title_totals(viewing_fact).filter(F.col("total") > 0)
     titles = broadcast_if_small(named_titles(title_dim).select("title_id", "title"))
     joined = totals.join(titles, "title_id").withColumn("hours", F.col("total") / 3600.0)
-    ranked = top_n(joined, [F.col("hours").desc(), F.col("title_id")], n)
+    best = [F.col("hours").desc(), F.col("title_id")]
+    worst = [F.col("hours"), F.col("title_id").desc()]
+    ranked = top_n(joined, best, n, pick=keep_order(best, worst, keep))
     return ranked.select("rank", "title_id", "title", "hours")
 
 
@@ -175,12 +183,18 @@ def film_costs_per_hour(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFr
     return per_hour.withColumn("stars", stars(F.col("cost_per_hour")))
 
 
-def cost_per_hour_films(viewing_fact: DataFrame, title_dim: DataFrame, n: int = 100) -> DataFrame:
-    """The n films with the lowest production cost per hour watched, ranked."""
+def cost_per_hour_films(
+    viewing_fact: DataFrame, title_dim: DataFrame, n: int = 100, keep: str = "best"
+) -> DataFrame:
+    """The n films with the lowest production cost per hour watched, ranked.
+
+    ``keep="worst"`` keeps the n most expensive films per hour instead, still
+    ranked cheapest first.
+    """
+    best = [F.col("cost_per_hour"), F.col("title_id")]
+    worst = [F.col("cost_per_hour").desc(), F.col("title_id").desc()]
     ranked = top_n(
-        film_costs_per_hour(viewing_fact, title_dim),
-        [F.col("cost_per_hour"), F.col("title_id")],
-        n,
+        film_costs_per_hour(viewing_fact, title_dim), best, n, pick=keep_order(best, worst, keep)
     )
     return ranked.select("rank", "title_id", "title", "hours", "cost", "cost_per_hour", "stars")
 
