@@ -195,6 +195,10 @@ def run_top_k_words(spark, root):
     return top_k_words(_lines(spark, root))
 
 
+def run_top_k_words_with_leading_empty(spark, root):
+    return top_k_words(_lines(spark, root), keep_leading_empty=True)
+
+
 def run_word_counts_by_frequency(spark, root):
     return word_counts_by_frequency(_lines(spark, root))
 
@@ -247,6 +251,17 @@ select cast(row_number() over (order by count(*) desc, token) as int) as positio
        token, count(*) as count
 from tokens group by token order by count(*) desc, token limit 10"""
 
+TOP_K_WORDS_WITH_LEADING_EMPTY_SQL = """with pieces as (
+  select value, string_split_regex(value, '[ \\t\\n\\v\\f\\r]+') as p from text_lines),
+numbered as (
+  select value, unnest(p) as token, unnest(generate_series(1, len(p))) as i from pieces),
+tokens as (
+  select token from numbered
+  where token <> '' or (i = 1 and not regexp_full_match(value, '[ \\t\\n\\v\\f\\r]*')))
+select cast(row_number() over (order by count(*) desc, token) as int) as position,
+       token, count(*) as count
+from tokens group by token order by count(*) desc, token limit 10"""
+
 WORD_COUNTS_BY_FREQUENCY_SQL = f"""with {_TOKENS}
 select row_number() over (order by count(*) desc, token) as position, token, count(*) as count
 from tokens group by token"""

@@ -505,6 +505,10 @@ def run_top_titles_by_hours(spark, root):
     return top_titles_by_hours(_vf(spark, root), tables.title_dim(spark, root))
 
 
+def run_least_watched_titles(spark, root):
+    return top_titles_by_hours(_vf(spark, root), tables.title_dim(spark, root), keep="worst")
+
+
 def run_hours_per_title(spark, root):
     return hours_per_title(_vf(spark, root), tables.title_dim(spark, root))
 
@@ -629,6 +633,13 @@ select cast(row_number() over (order by total desc, title_id) as int) as rank,
 from totals join named using (title_id) where total > 0
 order by total desc, title_id limit 100"""
 
+LEAST_WATCHED_TITLES_SQL = with_ctes(VIEWINGS_CTE, TITLES_CTE, NAMED_TITLES_CTE, _TOTALS) + """
+select cast(row_number() over (order by total desc, title_id) as int) as rank,
+       title_id, title, hours from (
+  select title_id, title, total, total / 3600.0 as hours
+  from totals join named using (title_id) where total > 0
+  order by total, title_id desc limit 100)"""
+
 HOURS_PER_TITLE_SQL = with_ctes(VIEWINGS_CTE, TITLES_CTE) + f"""
 select title_id, t.title, count(*) as viewings, sum({FINITE_SQL}) / 3600.0 as hours
 from viewings v join titles t using (title_id) group by title_id, t.title"""
