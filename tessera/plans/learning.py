@@ -36,7 +36,7 @@ from tessera.plans.common import (
     titles_with_genre,
     viewings,
 )
-from tessera.session import new_work_dir
+from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources import tables
 
 log = logging.getLogger(__name__)
@@ -157,9 +157,12 @@ def title_recommendations(
     v = viewings(viewing_fact, ["member_id", "title_id", "seconds"]).filter(
         F.col("member_id").isNotNull() & F.col("title_id").isNotNull()
     )
+    # Saved once: ratings, the indexes, the depth bands and the final
+    # exclusion all read it, and none should rescan the fact table.
+    checkpoint_root(viewing_fact.sparkSession)
     watched = v.groupBy("member_id", "title_id").agg(
         F.sum(F.when(finite(F.col("seconds")) & (F.col("seconds") > 0), F.col("seconds"))).alias("s")
-    )
+    ).checkpoint(eager=True)
     # ALS takes int ids; number members and titles densely instead of narrowing ids.
     users = _dense_index(watched, "member_id", "user")
     items = _dense_index(watched, "title_id", "item")
@@ -173,11 +176,23 @@ def title_recommendations(
     model = als.fit(ratings)
     catalog = current_titles(title_dim).select("title_id")
     outside = items.join(catalog, "title_id", "left_anti").count()
-    most_watched = watched.groupBy("member_id").count().agg(F.max("count")).first()[0] or 0
-    # Asking for n + (titles a member watched) + (items outside the catalogue) keeps
-    # at least n eligible titles for every member, so the cut below is exact.
-    depth = n + int(most_watched) + int(outside)
-    recs = model.recommendForAllUsers(depth).select("user", F.explode("recommendations").alias("r"))
+    # A member needs n + (titles they watched) + (items outside the catalogue)
+    # candidates for the cut below to be exact. Members are grouped by watched
+    # count in powers of two and each group is asked for its own depth, so
+    # candidate rows stay within twice the watched pairs plus n + outside per
+    # member, however many titles the heaviest member watched.
+    per_user = (
+        watched.groupBy("member_id").agg(F.count(F.lit(1)).alias("watched"))
+        .join(users, "member_id")
+        .withColumn("band", F.ceil(F.log2(F.col("watched"))).cast("int"))
+    )
+    bands = per_user.groupBy("band").agg(F.max("watched").alias("most")).collect()
+    recs = model.recommendForUserSubset(per_user.select("user").filter(F.lit(False)), n)
+    for band in sorted(bands, key=lambda r: r.band):
+        subset = per_user.filter(F.col("band") == band.band).select("user")
+        part = model.recommendForUserSubset(subset, n + int(band.most) + int(outside))
+        recs = recs.unionByName(part)
+    recs = recs.select("user", F.explode("recommendations").alias("r"))
     candidates = (
         recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
         .join(users, "user")
