@@ -42,5 +42,5 @@ def test_clusters_and_probabilities(spark):
     scored = learning.run_completion_classifier(spark, root)
     bad = scored.filter(~F.col("probability").between(0.0, 1.0) | F.col("probability").isNull())
     assert bad.count() == 0
-    clean = viewings(tables.viewing_fact(spark, root), []).select("viewing_id")
+    clean = tables.viewing_fact(spark, root).select("viewing_id").distinct()
     assert scored.select("viewing_id").distinct().count() == scored.count() == clean.count()
