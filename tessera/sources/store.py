@@ -51,8 +51,7 @@ def _fields(line: Column) -> Column:
     def unquote(f: Column) -> Column:
         t = trim_control(f)
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.substring(t, 2, 1 << 30), '"$', "")
-        inner = F.regexp_replace(inner, '""', '"')
+        inner = F.replace(F.substr(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
         return trim_control(F.when(quoted, inner).otherwise(t))
 
     return F.transform(raw, unquote)
