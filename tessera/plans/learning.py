@@ -82,7 +82,7 @@ def train_completion_classifier(features: DataFrame):
         "label", F.col("completed").cast("double")
     )
     held_out = (F.col("viewing_id") % 10) == HELD_OUT_DIGIT
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             StringIndexer(inputCol="plan", outputCol="plan_ix", handleInvalid="keep"),
             StringIndexer(inputCol="content_type", outputCol="type_ix", handleInvalid="keep"),
@@ -90,7 +90,7 @@ def train_completion_classifier(features: DataFrame):
             GBTClassifier(maxIter=40, maxDepth=5, seed=SEED, maxBins=64),
         ]
     )
-    model = pipeline.fit(labelled.filter(~held_out))
+    model = estimator.fit(labelled.filter(~held_out))
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     auc = evaluator.evaluate(model.transform(labelled.filter(held_out)))
     return model, auc
