@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import new_work_dir
 from tessera.sources import tables
 from tessera.sources.sinks import write_tsv
 from tessera.sources.tpch import parse_customers, parse_orders, tpch_rejects
@@ -78,6 +79,12 @@ def run_customer_order_comments(spark, root):
     return customer_order_comments(*_both(spark, root))
 
 
+def run_export_customer_order_comments_tsv(spark, root):
+    customers, orders = _both(spark, root)
+    path = write_customer_order_comments(customers, orders, new_work_dir(spark, "customer-orders"))
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def run_orders_per_customer(spark, root):
     return orders_per_customer(*_both(spark, root))
 
@@ -150,6 +157,9 @@ TPCH_REJECTS_SQL = f"with {_CLASSIFIED}\nselect file, line_no, line, reason from
 
 CUSTOMER_ORDER_COMMENTS_SQL = _ALL + "select c.name, o.comment from customers c join orders o using (custkey)"
 
+EXPORT_CUSTOMER_ORDER_COMMENTS_TSV_SQL = _ALL + """select coalesce(c.name, '') || chr(9) || coalesce(o.comment, '') as line
+from customers c join orders o using (custkey)"""
+
 ORDERS_PER_CUSTOMER_SQL = _ALL + """select c.custkey, c.name, o.orders, o.total_price, o.first_order, o.last_order
 from customers c join (
   select custkey, count(*) as orders, cast(sum(totalprice) as decimal(22,2)) as total_price,

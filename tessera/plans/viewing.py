@@ -509,6 +509,10 @@ def run_least_watched_titles(spark, root):
     return top_titles_by_hours(_vf(spark, root), tables.title_dim(spark, root), keep="worst")
 
 
+def run_priciest_films_per_hour(spark, root):
+    return cost_per_hour_films(_vf(spark, root), tables.title_dim(spark, root), keep="worst")
+
+
 def run_hours_per_title(spark, root):
     return hours_per_title(_vf(spark, root), tables.title_dim(spark, root))
 
@@ -692,6 +696,12 @@ select cast(row_number() over (order by cost_per_hour, title_id) as int) as rank
        title_id, title, hours, cost, cost_per_hour, {_STARS_SQL} as stars
 from ratios order by cost_per_hour, title_id limit 100"""
 
+PRICIEST_FILMS_PER_HOUR_SQL = with_ctes(VIEWINGS_CTE, TITLES_CTE, NAMED_TITLES_CTE, _FILM_RATIOS) + f"""
+select cast(row_number() over (order by cost_per_hour, title_id) as int) as rank,
+       title_id, title, hours, cost, cost_per_hour, stars from (
+  select title_id, title, hours, cost, cost_per_hour, {_STARS_SQL} as stars
+  from ratios order by cost_per_hour desc, title_id desc limit 100)"""
+
 COST_PER_HOUR_SUMMARY_SQL = f"""
 with ranked as ({COST_PER_HOUR_FILMS_SQL})
 select count(*) as films, avg(cost_per_hour) as mean_cost_per_hour, sum(cost) as total_cost,
