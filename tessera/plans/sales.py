@@ -37,6 +37,19 @@ def sales_by_date_and(sales: DataFrame, place: str = "state") -> DataFrame:
     return sales.groupBy("order_date", place).agg(_money("sales").alias("sales"))
 
 
+def grouped_sales_lines(grouped: DataFrame, place: str = "state") -> DataFrame:
+    """Each (date, place) total as the line ``date|place TAB sales``.
+
+    A missing place renders as empty text, so the tab always follows the
+    pipe; the total prints as a double (``261.96``).
+    """
+    key = F.concat(
+        F.coalesce(F.col("order_date"), F.lit("")), F.lit("|"), F.coalesce(F.col(place), F.lit(""))
+    )
+    line = F.concat(key, F.lit("\t"), double_text(F.col("sales")))
+    return grouped.select("order_date", place, line.alias("line"))
+
+
 def order_stats(sales: DataFrame) -> DataFrame:
     """Per order: distinct products and total quantity over all its records."""
     return sales.groupBy("order_id").agg(
@@ -150,6 +163,10 @@ def run_sales_by_date_state(spark, root):
     return sales_by_date_and(_sales(spark, root), "state")
 
 
+def run_sales_by_date_state_lines(spark, root):
+    return grouped_sales_lines(sales_by_date_and(_sales(spark, root), "state"), "state")
+
+
 def run_sales_by_date_postal_code(spark, root):
     return sales_by_date_and(_sales(spark, root), "postal_code")
 
@@ -240,6 +257,11 @@ SALES_BY_DATE_STATE_SQL = _SALES + (
     "select order_date, state, cast(sum(sales) as double) as sales from kept group by 1, 2"
 )
 
+SALES_BY_DATE_STATE_LINES_SQL = _SALES + """select order_date, state,
+  coalesce(order_date, '') || '|' || coalesce(state, '') || chr(9)
+  || cast(cast(sum(sales) as double) as varchar) as line
+from kept group by 1, 2"""
+
 SALES_BY_DATE_POSTAL_CODE_SQL = _SALES + (
     "select order_date, postal_code, cast(sum(sales) as double) as sales from kept group by 1, 2"
 )
