@@ -1,10 +1,12 @@
 """Viewing star-schema jobs: clean fact and dimension tables, hours watched,
 rankings, completion rates and activity profiles.
 
-Plans aggregate the fact table before joining it to a dimension wherever the
-result allows, so the join sees one row per key instead of one per viewing,
-and every aggregation is partial (map-side) first, which absorbs hot titles
-and members before the shuffle.
+Where a result is per title, the fact table is aggregated per title before it
+meets the title dimension, so the join sees one row per title. Where a result
+is grouped by a dimension attribute (country, plan, genre), the fact joins the
+dimension directly and the partial aggregate after the join combines rows
+map-side, which saves a shuffle of the fact by member. Every aggregation is
+partial first, which absorbs hot titles and members before the shuffle.
 """
 
 from __future__ import annotations
@@ -145,11 +147,12 @@ def top_titles_per_country(
     v = viewings(viewing_fact, ["member_id", "title_id", "seconds"]).filter(
         F.col("title_id").isNotNull() & F.col("member_id").isNotNull() & finite(F.col("seconds"))
     )
-    per_member = v.groupBy("member_id", "title_id").agg(F.sum("seconds").alias("total"))
+    # Straight to (country, title): the partial aggregate after the member
+    # join combines rows map-side, so no per-member shuffle is needed first.
     by_country = (
-        per_member.join(broadcast_if_small(members_with_country(member_dim)), "member_id")
+        v.join(broadcast_if_small(members_with_country(member_dim)), "member_id")
         .groupBy("country", "title_id")
-        .agg(F.sum("total").alias("total"))
+        .agg(F.sum("seconds").alias("total"))
         .filter(F.col("total") > 0)
     )
     titles = broadcast_if_small(named_titles(title_dim).select("title_id", "title"))
@@ -257,12 +260,8 @@ def completion_groups(
     """
     pairs = _completion_viewings(viewing_fact, once_per_member)
     genres = broadcast_if_small(titles_with_genre(title_dim))
-    with_genre = pairs.join(genres, "title_id", "left")
-    per_member = with_genre.groupBy("member_id", "genre").agg(
-        F.sum("completed").alias("completed"), F.sum("total").alias("total")
-    )
     countries = broadcast_if_small(members_with_country(member_dim))
-    matched = per_member.join(countries, "member_id", "left")
+    matched = pairs.join(genres, "title_id", "left").join(countries, "member_id", "left")
     return matched.groupBy("genre", "country").agg(
         F.sum("completed").alias("completed"), F.sum("total").alias("total")
     )
@@ -330,10 +329,9 @@ def completion_rate_by_device(viewing_fact: DataFrame) -> DataFrame:
 
 def completion_rate_by_plan_age_band(viewing_fact: DataFrame, member_dim: DataFrame) -> DataFrame:
     v = viewings(viewing_fact, ["member_id", "completed"]).filter(F.col("member_id").isNotNull())
-    per_member = v.groupBy("member_id").agg(*completion_counts(F.col("completed")))
     members = broadcast_if_small(current_members(member_dim).select("member_id", "plan", "age_band"))
-    g = per_member.join(members, "member_id").groupBy("plan", "age_band").agg(
-        F.sum("completed").alias("completed"), F.sum("total").alias("total")
+    g = v.join(members, "member_id").groupBy("plan", "age_band").agg(
+        *completion_counts(F.col("completed"))
     )
     return g.select("plan", "age_band", "completed", "total", rate())
 
