@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.plans.common import finite_or_null, members_with_country, titles_with_genre
 from tessera.schemas import VIEWING_FACT
 from tessera.streaming.sinks import BatchTable
@@ -118,8 +119,8 @@ def start_completion_by_genre_country(
     """Keep completed and total viewings per (genre, country) against the
     current title and member tables, read once and held fixed for the run."""
     sink = BatchTable(table)
-    genres = titles_with_genre(title_dim).persist()
-    countries = members_with_country(member_dim).persist()
+    genres = broadcast_if_small(titles_with_genre(title_dim).persist())
+    countries = broadcast_if_small(members_with_country(member_dim).persist())
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         matched = fresh.join(genres, "title_id").join(countries, "member_id")
