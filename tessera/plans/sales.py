@@ -20,6 +20,7 @@ from tessera.sources.store import (
     classify_store_lines,
     load_store_rows,
     store_rejects,
+    typed_columns,
 )
 
 
@@ -100,27 +101,32 @@ def top_customers_by_profit(sales: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sales_reconciliation(lines: DataFrame) -> DataFrame:
-    """One row accounting for every raw line: blank, header, rejected, repeated, kept."""
+    """One row accounting for every raw line: blank, header, rejected, repeated, kept.
+
+    Lines are parsed once and grouped by kind, good records also by their
+    fields, so one shuffle yields both the line counts and the distinct
+    records that every sales aggregate is built from.
+    """
     classified = classify_store_lines(lines)
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-        F.count_if(F.col("kind") == "header").alias("header_lines"),
-        F.count_if(F.col("kind") == "reject").alias("rejected"),
-        F.count_if(F.col("kind") == "good").alias("good"),
-    )
-    kept = load_store_rows(lines).agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_distinct("order_id").alias("orders"),
-        _money("sales").alias("total_sales"),
-        _money("profit").alias("total_profit"),
+    good = F.col("kind") == "good"
+    groups = classified.groupBy("kind", F.when(good, F.col("fields")).alias("fields")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    combined = counts.unionByName(kept, allowMissingColumns=True)
-    names = ["lines", "blank_lines", "header_lines", "rejected", "good", "kept", "orders"]
-    one = combined.agg(
-        *[F.max(c).alias(c) for c in names],
-        F.max("total_sales").alias("total_sales"),
-        F.max("total_profit").alias("total_profit"),
+    typed = typed_columns(F.col("fields"))
+
+    def lines_of(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+
+    one = groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        lines_of("blank").alias("blank_lines"),
+        lines_of("header").alias("header_lines"),
+        lines_of("reject").alias("rejected"),
+        lines_of("good").alias("good"),
+        F.count_if(good).alias("kept"),
+        F.count_distinct(F.when(good, typed["order_id"])).alias("orders"),
+        F.sum(F.when(good, typed["sales"])).cast("double").alias("total_sales"),
+        F.sum(F.when(good, typed["profit"])).cast("double").alias("total_profit"),
     )
     return one.select(
         "lines",

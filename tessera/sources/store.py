@@ -112,9 +112,9 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(good: DataFrame) -> DataFrame:
-    fields = F.col("fields")
-    cols = []
+def typed_columns(fields: Column) -> dict[str, Column]:
+    """The typed output columns of a good record's fields, by name."""
+    cols = {}
     for name, i in COLUMNS.items():
         value = F.get(fields, i)
         if name == "row_id":
@@ -123,8 +123,13 @@ def typed_records(good: DataFrame) -> DataFrame:
             value = value.try_cast(MONEY)
         elif name == "quantity":
             value = value.try_cast("double")
-        cols.append(value.alias(name))
-    return good.select("file", "line_no", *cols)
+        cols[name] = value
+    return cols
+
+
+def typed_records(good: DataFrame) -> DataFrame:
+    cols = typed_columns(F.col("fields"))
+    return good.select("file", "line_no", *[c.alias(n) for n, c in cols.items()])
 
 
 def good_records(classified: DataFrame) -> DataFrame:
