@@ -1,7 +1,8 @@
 """Join helpers.
 
-A dimension is broadcast only after its row count has been measured against a
-bound; past the bound the join is left to Spark's sort-merge join with
+A dimension is broadcast only after its size has been measured against a
+bound: one bounded pass counts its rows and the bytes of its variable-width
+values. Past either bound the join is left to Spark's sort-merge join with
 adaptive skew splitting.
 """
 
@@ -9,12 +10,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest dimension, in rows and in bytes, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Bytes counted per row for each fixed-width column, and per row overall.
+FIXED_COLUMN_BYTES = 8
+ROW_OVERHEAD_BYTES = 16
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+def measured_size(dim: DataFrame, max_rows: int) -> tuple[int, int]:
+    """(rows, bytes) of ``dim``, reading at most ``max_rows + 1`` rows.
+
+    Text and binary values count their length in bytes; nested values their
+    JSON text; other columns a fixed 8 bytes.
+    """
+    variable = []
+    fixed = 0
+    for field in dim.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            variable.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif field.dataType.simpleString().startswith(("array", "map", "struct")):
+            variable.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)))
+        else:
+            fixed += FIXED_COLUMN_BYTES
+    width = sum(variable[1:], variable[0]) if variable else F.lit(0)
+    probe = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("var")
+    )
+    row = probe.first()
+    return row["rows"], row["rows"] * (fixed + ROW_OVERHEAD_BYTES) + row["var"]
+
+
+def broadcast_if_small(
+    dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows
+    and ``max_bytes`` measured bytes."""
+    rows, size = measured_size(dim, max_rows)
+    return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else dim
