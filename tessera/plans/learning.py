@@ -186,6 +186,7 @@ def title_recommendations(
         .join(users, "member_id")
         .withColumn("band", F.ceil(F.log2(F.col("watched"))).cast("int"))
     )
+    # One row per power of two: a few dozen rows at most reach the driver.
     bands = per_user.groupBy("band").agg(F.max("watched").alias("most")).collect()
     recs = model.recommendForUserSubset(per_user.select("user").filter(F.lit(False)), n)
     for band in sorted(bands, key=lambda r: r.band):
