@@ -78,3 +78,10 @@ def test_report_reads_the_fact_once(spark):
     # final plan of the report never scans the fact table.
     plan = plan_of(reports.run_completion_rate_report(spark, root))
     assert "viewing_fact" not in plan
+
+
+def test_completion_rates_shuffle_the_fact_only_to_deduplicate_and_group(plans):
+    # Viewing dedup, (member, title) dedup and the final (genre, country)
+    # aggregate, plus one version merge per dimension: five exchanges.
+    tree = plans["completion_rate_by_genre_country"].split("\n\n")[0]
+    assert len(re.findall(r"\bExchange \(\d+\)", tree)) <= 5
