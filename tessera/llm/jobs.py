@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, near_duplicates
+from tessera.llm import fingerprints, near_duplicates, phrase_index
 from tessera.sources.tables import table_path
 
 
@@ -37,3 +37,25 @@ def run_document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def run_benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that repeat 13 consecutive words of a benchmark item, in 5 % of their words or more."""
+    index = phrase_index.build_index(_table(spark, root, "documents"))
+    found = contamination(phrase_index.phrase_matches(index, _table(spark, root, "benchmark"), window=13))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def contamination(matches: DataFrame) -> DataFrame:
+    """Add n_hit, the words in matched spans, and contaminated: at least one in twenty."""
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return matches.withColumn("n_hit", n_hit).withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+    )
