@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, near_duplicates, phrase_index
+from tessera.llm import (
+    fingerprints,
+    languages,
+    near_duplicates,
+    packing,
+    phrase_index,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from tessera.llm.tokens import tokenizer_path
+from tessera.session import new_work_dir
 from tessera.sources.tables import table_path
 
 
@@ -59,3 +70,61 @@ def contamination(matches: DataFrame) -> DataFrame:
     return matches.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
     )
+
+
+def run_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and read them back."""
+    manifest = token_files.write_token_files(
+        _table(spark, root, "documents"),
+        new_work_dir(spark, "token-files"),
+        tokenizer_path("byte_bpe_50k.json"),
+        end_id=2,
+    )
+    return token_files.read_token_files(manifest).select(
+        "doc_id", "start", _ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def run_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents, packed into sequences of 2048 tokens."""
+    return packed_pieces(_table(spark, root, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pieces of packed documents, with a checksum in place of their token ids."""
+    pieces = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return pieces.select(
+        "doc_id", "start", _ids("ids").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def _ids(column: str) -> Column:
+    """Number of 32-bit ids in a binary column."""
+    return (F.octet_length(column) / 4).cast("long")
+
+
+def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all documents, and whether they exceed a context of 512."""
+    counts = token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of four fifths of them."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    detector = toxicity.train(docs.filter(_fold(5) != 0), labels.filter(_fold(5) != 0))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.score(detector, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def run_document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Main language of all documents, learned from the named languages of three quarters of them."""
+    docs = _table(spark, root, "documents")
+    model = languages.train(docs.filter(_fold(4) != 2))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), languages.label(model, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))

@@ -44,6 +44,7 @@ class PartEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(self._tokenizer.to_str())
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._special = [t["content"] for t in settings["added_tokens"]]
         self._rule = _cutting_rule(settings)
         # Of parts after a space, without it, and of what follows the letters of a part.
