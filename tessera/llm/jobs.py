@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     fingerprints,
     languages,
+    licenses,
     near_duplicates,
     packing,
     phrase_index,
     token_counts,
     token_files,
     toxicity,
+    web_archives,
 )
 from tessera.llm.tokens import tokenizer_path
 from tessera.session import new_work_dir
@@ -128,3 +130,17 @@ def run_document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = languages.train(docs.filter(_fold(4) != 2))
     found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), languages.label(model, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def run_web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to deduplicated archives and read their records back."""
+    manifest = web_archives.write_archives(_table(spark, root, "pages"), new_work_dir(spark, "web-archives"))
+    return web_archives.read_archives(manifest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def run_license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with the distinct licenses of each."""
+    found = _table(spark, root, "documents").select("doc_id", licenses.license_notices("text").alias("notices"))
+    return found.withColumn("licenses", F.array_sort(F.array_distinct("notices.license")))
