@@ -89,15 +89,13 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
 
 def run_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents, packed into sequences of 2048 tokens."""
-    return packed_pieces(_table(spark, root, "documents"))
+    return packed_pieces(_table(spark, root, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pieces of packed documents, with a checksum in place of their token ids."""
+    """Pieces of packed documents with their length and a checksum of their token ids."""
     pieces = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
-    return pieces.select(
-        "doc_id", "start", _ids("ids").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pieces.withColumns({"length": _ids("ids"), "ids_crc32": F.crc32("ids")})
 
 
 def _ids(column: str) -> Column:
