@@ -8,7 +8,7 @@ import corpus_pipeline
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(12)
     vocabulary = [f"{a}{b}" for a in ("mo", "ta", "li", "ku", "re", "sa") for b in ("ro", "ka", "pa", "ni", "zu", "te")]
-    text = lambda n: " ".join("".join(rng.choices(vocabulary, k=2)) for _ in range(n))
+    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
     docs = {i: text(60) for i in range(200)}
     toxic = {i: f"{text(40)} grumbo {text(5)} flarnish" for i in range(200, 240)}
     item = text(20)
