@@ -47,5 +47,9 @@ def percent_half_even(rate: Column) -> Column:
 
 
 def double_text(value: Column) -> Column:
-    """A double as shortest decimal text with at least one fractional digit (3.0, 12.5)."""
-    return value.cast("double").cast("string")
+    """A double as plain decimal text with at least one fractional digit (3.0, 12.5, 12345678.9)."""
+    number = value.cast("double")
+    # From ten million up, and below a thousandth, a cast gives scientific notation.
+    text = number.cast("string")
+    plain = F.regexp_replace(number.cast("decimal(38,10)").cast("string"), "(\\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)

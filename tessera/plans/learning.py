@@ -27,7 +27,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import with_position
 from tessera.plans.common import (
     current_members,
@@ -52,10 +51,8 @@ def completion_features(
     v = viewings(
         viewing_fact, ["member_id", "title_id", "device_id", "start_hour_id", "seconds", "completed"]
     )
-    titles = broadcast_if_small(current_titles(title_dim).select("title_id", "minutes", "content_type"))
-    members = broadcast_if_small(
-        current_members(member_dim).select("member_id", "age", "plan", "main_device")
-    )
+    titles = current_titles(title_dim).select("title_id", "minutes", "content_type")
+    members = current_members(member_dim).select("member_id", "age", "plan", "main_device")
     joined = v.join(titles, "title_id", "left").join(members, "member_id", "left")
     seconds = F.when(finite(F.col("seconds")), F.col("seconds"))
     runtime = F.when(F.col("minutes") > 0, F.col("minutes") * 60.0)
@@ -118,9 +115,9 @@ def genre_mix(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFrame:
     genres = titles_with_genre(title_dim)
     index = with_position(genres.select("genre").distinct(), [F.col("genre")], "ix")
     width = index.count()
-    coded = genres.join(F.broadcast(index), "genre")
+    coded = genres.join(index, "genre")
     counts = (
-        v.join(broadcast_if_small(coded), "title_id")
+        v.join(coded, "title_id")
         .groupBy("member_id", "genre", "ix")
         .agg(F.count(F.lit(1)).alias("n"))
     )

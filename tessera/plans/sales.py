@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.formatting import double_text
 from tessera.operators.ranking import top_n
+from tessera.session import new_work_dir
 from tessera.sources import tables
+from tessera.sources.sinks import saved_table, write_lines, write_tsv
 from tessera.sources.store import (
     DECIMAL_PATTERN,
-    EXTRACT_PATTERN,
-    FIELD_PATTERN,
     classify_store_lines,
     load_store_rows,
     store_rejects,
@@ -149,8 +149,18 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return load_store_rows(tables.store_lines(spark, root))
 
 
+def _written(grouped: DataFrame, place: str) -> DataFrame:
+    """Grouped sales, also written as date|place TAB sales lines to a new folder."""
+    saved = saved_table(grouped, f"sales-by-{place}")
+    lines = grouped_sales_lines(saved, place)
+    key = F.substring_index("line", "\t", 1)
+    write_lines(lines, new_work_dir(saved.sparkSession, f"sales-by-{place}-lines"), order=[key])
+    return saved
+
+
 def run_load_store_rows(spark, root):
-    return _sales(spark, root)
+    """The clean records, written as a table to a new folder."""
+    return saved_table(_sales(spark, root), "sales")
 
 
 def run_store_rejects(spark, root):
@@ -158,7 +168,10 @@ def run_store_rejects(spark, root):
 
 
 def run_profit_by_customer(spark, root):
-    return profit_by_key(_sales(spark, root), "customer_name")
+    """Profits, also written as customer TAB profit lines to a new folder."""
+    saved = saved_table(profit_by_key(_sales(spark, root), "customer_name"), "profit")
+    write_tsv(saved, new_work_dir(spark, "profit-lines"), ["customer_name"], ["profit"])
+    return saved
 
 
 def run_profit_by_customer_id(spark, root):
@@ -166,7 +179,7 @@ def run_profit_by_customer_id(spark, root):
 
 
 def run_sales_by_date_state(spark, root):
-    return sales_by_date_and(_sales(spark, root), "state")
+    return _written(sales_by_date_and(_sales(spark, root), "state"), "state")
 
 
 def run_sales_by_date_state_lines(spark, root):
@@ -178,7 +191,7 @@ def run_sales_by_date_postal_code(spark, root):
 
 
 def run_sales_by_date_category(spark, root):
-    return sales_by_date_and(_sales(spark, root), "category")
+    return _written(sales_by_date_and(_sales(spark, root), "category"), "category")
 
 
 def run_order_stats(spark, root):
@@ -186,7 +199,10 @@ def run_order_stats(spark, root):
 
 
 def run_order_stats_lines(spark, root):
-    return order_stats_lines(order_stats(_sales(spark, root)))
+    """The labelled lines, also written to a new folder in order of their ids."""
+    saved = saved_table(order_stats_lines(order_stats(_sales(spark, root))), "order-stats")
+    write_lines(saved, new_work_dir(spark, "order-stats-lines"), order=[F.col("order_id")])
+    return saved
 
 
 def run_sales_by_month_category(spark, root):
@@ -204,7 +220,9 @@ def run_sales_reconciliation(spark, root):
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
-_RE_FIELD = FIELD_PATTERN
+# The field pattern of the parser without possessive repeats, which DuckDB lacks.
+_RE_FIELD = '[\\x00-\\x20]*"(?:[^"]|"")*"[\\x00-\\x20]*|[^,"]*'
+_RE_EXTRACT = f"({_RE_FIELD}),"
 _TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 _T = _TRIM.format(x="f")
 _UNQUOTE = (
@@ -236,7 +254,7 @@ _CLASSIFIED = f"""classified as (
         regexp_full_match(line, '[ \\t\\n\\v\\f\\r]*') as blank,
         starts_with(regexp_replace(line, '^[ \\t\\n\\v\\f\\r]+', ''), 'Row ID') as header,
         regexp_full_match(line, '(?:{_RE_FIELD})(?:,(?:{_RE_FIELD}))*') as wellformed,
-        list_transform(regexp_extract_all(line || ',', '{EXTRACT_PATTERN}', 1), lambda f: {_UNQUOTE}) as fields
+        list_transform(regexp_extract_all(line || ',', '{_RE_EXTRACT}', 1), lambda f: {_UNQUOTE}) as fields
       from store_lines)))"""
 
 _KEPT = """kept as (

@@ -20,7 +20,7 @@ from tessera.operators.heavy_hitters import misra_gries
 from tessera.operators.ranking import top_n, with_position
 from tessera.session import new_work_dir
 from tessera.sources import tables
-from tessera.sources.sinks import write_tsv
+from tessera.sources.sinks import saved_table, write_tsv
 
 
 def raw_tokens(
@@ -183,12 +183,21 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.text_lines(spark, root)
 
 
+def _written(counts: DataFrame, name: str) -> DataFrame:
+    saved = saved_table(counts, name)
+    word, count = saved.columns
+    write_tsv(saved, new_work_dir(saved.sparkSession, f"{name}-lines"), [word], [count])
+    return saved
+
+
 def run_word_count_filtered(spark, root):
-    return word_count(_lines(spark, root))
+    """The filtered counts, also written as word TAB count lines to a new folder."""
+    return _written(word_count(_lines(spark, root)), "word-counts")
 
 
 def run_word_count_raw(spark, root):
-    return word_count_raw(_lines(spark, root))
+    """The raw counts, also written as word TAB count lines to a new folder."""
+    return _written(word_count_raw(_lines(spark, root)), "raw-word-counts")
 
 
 def run_top_k_words(spark, root):

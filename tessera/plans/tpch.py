@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
 from tessera.sources import tables
-from tessera.sources.sinks import write_tsv
+from tessera.sources.sinks import saved_table, write_tsv
 from tessera.sources.tpch import parse_customers, parse_orders, tpch_rejects
 
 
@@ -76,7 +76,11 @@ def run_tpch_rejects(spark, root):
 
 
 def run_customer_order_comments(spark, root):
-    return customer_order_comments(*_both(spark, root))
+    """The pairs, also written as name TAB comment lines to a new folder."""
+    saved = saved_table(customer_order_pairs(*_both(spark, root)), "customer-order-pairs")
+    order = [F.col("custkey").cast("string"), F.col("name"), F.col("comment")]
+    write_tsv(saved, new_work_dir(spark, "customer-order-lines"), ["name"], ["comment"], order=order)
+    return saved.select("name", "comment")
 
 
 def run_export_customer_order_comments_tsv(spark, root):

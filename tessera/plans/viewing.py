@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.costs import production_cost, stars
 from tessera.functions.text import trim_control
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import keep_order, top_n, top_n_per_group
 from tessera.plans.common import (
     COUNTRIES_CTE,
@@ -43,7 +42,9 @@ from tessera.plans.common import (
     with_ctes,
 )
 from tessera.schemas import VIEWING_FACT
+from tessera.session import new_work_dir
 from tessera.sources import tables
+from tessera.sources.sinks import saved_table, write_tsv
 
 # ---------------------------------------------------------------------------
 # Clean tables
@@ -65,14 +66,19 @@ def viewing_quarantine(viewing_fact: DataFrame) -> DataFrame:
     return v.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def title_dim_current(title_dim: DataFrame) -> DataFrame:
-    """One row per title id: the latest version, exactly as stored."""
-    return current_titles(title_dim)
+def title_dim_current(title_dim: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One row per title id: the latest version, exactly as stored.
+
+    With the table of an earlier run as ``current``, new versions are merged into it:
+    titles are added or replaced by later versions, and the others stay.
+    """
+    return current_titles(current.unionByName(title_dim) if current else title_dim)
 
 
-def member_dim_current(member_dim: DataFrame) -> DataFrame:
-    """One row per member id: the latest profile version, exactly as stored."""
-    return current_members(member_dim)
+def member_dim_current(member_dim: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One row per member id: the latest profile version, exactly as stored, merged
+    into the table of an earlier run if ``current`` has it."""
+    return current_members(current.unionByName(member_dim) if current else member_dim)
 
 
 def first_viewing_per_member_title(viewing_fact: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def top_titles_by_hours(
     ranked most-watched first.
     """
     totals = title_totals(viewing_fact).filter(F.col("total") > 0)
-    titles = broadcast_if_small(named_titles(title_dim).select("title_id", "title"))
+    titles = named_titles(title_dim).select("title_id", "title")
     joined = totals.join(titles, "title_id").withColumn("hours", F.col("total") / 3600.0)
     best = [F.col("hours").desc(), F.col("title_id")]
     worst = [F.col("hours"), F.col("title_id").desc()]
@@ -123,7 +129,7 @@ def hours_per_title(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFrame:
     per_title = v.groupBy("title_id").agg(
         F.count(F.lit(1)).alias("viewings"), hours_of(F.col("seconds")).alias("hours")
     )
-    titles = broadcast_if_small(current_titles(title_dim).select("title_id", "title"))
+    titles = current_titles(title_dim).select("title_id", "title")
     return per_title.join(titles, "title_id").select("title_id", "title", "viewings", "hours")
 
 
@@ -133,7 +139,7 @@ def top_titles_per_genre(viewing_fact: DataFrame, title_dim: DataFrame, n: int =
     titles = named_titles(title_dim).select("title_id", "title").join(
         titles_with_genre(title_dim), "title_id"
     )
-    joined = totals.join(broadcast_if_small(titles), "title_id").withColumn(
+    joined = totals.join(titles, "title_id").withColumn(
         "hours", F.col("total") / 3600.0
     )
     ranked = top_n_per_group(joined, ["genre"], [F.col("hours").desc(), F.col("title_id")], n)
@@ -150,12 +156,12 @@ def top_titles_per_country(
     # Straight to (country, title): the partial aggregate after the member
     # join combines rows map-side, so no per-member shuffle is needed first.
     by_country = (
-        v.join(broadcast_if_small(members_with_country(member_dim)), "member_id")
+        v.join(members_with_country(member_dim), "member_id")
         .groupBy("country", "title_id")
         .agg(F.sum("seconds").alias("total"))
         .filter(F.col("total") > 0)
     )
-    titles = broadcast_if_small(named_titles(title_dim).select("title_id", "title"))
+    titles = named_titles(title_dim).select("title_id", "title")
     joined = by_country.join(titles, "title_id").withColumn("hours", F.col("total") / 3600.0)
     ranked = top_n_per_group(joined, ["country"], [F.col("hours").desc(), F.col("title_id")], n)
     return ranked.select("country", "rank", "title_id", "title", "hours")
@@ -181,7 +187,7 @@ def film_costs_per_hour(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFr
     films = films.select(
         "title_id", "title", production_cost(F.col("title_id"), F.col("minutes")).alias("cost")
     ).filter(F.col("cost") > 0)
-    joined = totals.join(broadcast_if_small(films), "title_id")
+    joined = totals.join(films, "title_id")
     per_hour = joined.withColumn("cost_per_hour", F.col("cost") / F.col("hours"))
     return per_hour.withColumn("stars", stars(F.col("cost_per_hour")))
 
@@ -259,8 +265,8 @@ def completion_groups(
     is read and deduplicated once for both.
     """
     pairs = _completion_viewings(viewing_fact, once_per_member)
-    genres = broadcast_if_small(titles_with_genre(title_dim))
-    countries = broadcast_if_small(members_with_country(member_dim))
+    genres = titles_with_genre(title_dim)
+    countries = members_with_country(member_dim)
     matched = pairs.join(genres, "title_id", "left").join(countries, "member_id", "left")
     return matched.groupBy("genre", "country").agg(
         F.sum("completed").alias("completed"), F.sum("total").alias("total")
@@ -329,7 +335,7 @@ def completion_rate_by_device(viewing_fact: DataFrame) -> DataFrame:
 
 def completion_rate_by_plan_age_band(viewing_fact: DataFrame, member_dim: DataFrame) -> DataFrame:
     v = viewings(viewing_fact, ["member_id", "completed"]).filter(F.col("member_id").isNotNull())
-    members = broadcast_if_small(current_members(member_dim).select("member_id", "plan", "age_band"))
+    members = current_members(member_dim).select("member_id", "plan", "age_band")
     g = v.join(members, "member_id").groupBy("plan", "age_band").agg(
         *completion_counts(F.col("completed"))
     )
@@ -347,12 +353,12 @@ def hours_by_genre_country(
     v = viewings(viewing_fact, ["member_id", "title_id", "seconds"]).filter(
         F.col("member_id").isNotNull() & F.col("title_id").isNotNull()
     )
-    with_genre = v.join(broadcast_if_small(titles_with_genre(title_dim)), "title_id")
+    with_genre = v.join(titles_with_genre(title_dim), "title_id")
     per_member = with_genre.groupBy("member_id", "genre").agg(
         F.count(F.lit(1)).alias("viewings"),
         F.sum(finite_or_null(F.col("seconds"))).alias("total"),
     )
-    matched = per_member.join(broadcast_if_small(members_with_country(member_dim)), "member_id")
+    matched = per_member.join(members_with_country(member_dim), "member_id")
     g = matched.groupBy("genre", "country").agg(
         F.sum("viewings").alias("viewings"),
         F.count(F.lit(1)).alias("members"),
@@ -407,14 +413,14 @@ def hours_by_location_country(viewing_fact: DataFrame, location_dim: DataFrame)
     locations = location_dim.select("location_id", "country", "population")
     population = locations.groupBy("country").agg(F.sum("population").alias("people"))
     by_country = (
-        per_location.join(broadcast_if_small(locations), "location_id")
+        per_location.join(locations, "location_id")
         .groupBy("country")
         .agg(
             F.sum("viewings").alias("viewings"),
             (F.sum("total") / 3600.0).alias("hours"),
             F.sum("cost").alias("total_cost"),
         )
-        .join(broadcast_if_small(population), "country")
+        .join(population, "country")
     )
     return by_country.select(
         "country",
@@ -479,20 +485,31 @@ def _vf(spark: SparkSession, root: str) -> DataFrame:
     return tables.viewing_fact(spark, root)
 
 
+def _ranked_lines(ranked: DataFrame, name: str) -> DataFrame:
+    saved = saved_table(ranked, name)
+    path = new_work_dir(saved.sparkSession, f"{name}-lines")
+    write_tsv(saved, path, ["rank"], [c for c in saved.columns if c != "rank"], order=[F.col("rank")])
+    return saved
+
+
 def run_load_viewings(spark, root):
-    return load_viewings(_vf(spark, root))
+    """The clean fact table, written to a new folder."""
+    return saved_table(load_viewings(_vf(spark, root)), "viewings")
 
 
 def run_viewing_quarantine(spark, root):
-    return viewing_quarantine(_vf(spark, root))
+    """The quarantine, written as a table to a new folder."""
+    return saved_table(viewing_quarantine(_vf(spark, root)), "viewing-quarantine")
 
 
 def run_title_dim_current(spark, root):
-    return title_dim_current(tables.title_dim(spark, root))
+    """The current catalogue, written as a table to a new folder."""
+    return saved_table(title_dim_current(tables.title_dim(spark, root)), "titles")
 
 
 def run_member_dim_current(spark, root):
-    return member_dim_current(tables.member_dim(spark, root))
+    """The current member table, written to a new folder."""
+    return saved_table(member_dim_current(tables.member_dim(spark, root)), "members")
 
 
 def run_first_viewing_per_member_title(spark, root):
@@ -500,7 +517,8 @@ def run_first_viewing_per_member_title(spark, root):
 
 
 def run_top_titles_by_hours(spark, root):
-    return top_titles_by_hours(_vf(spark, root), tables.title_dim(spark, root))
+    """The ranking, also written as tab-separated lines to a new folder."""
+    return _ranked_lines(top_titles_by_hours(_vf(spark, root), tables.title_dim(spark, root)), "top-titles")
 
 
 def run_least_watched_titles(spark, root):
@@ -530,7 +548,8 @@ def run_film_cost_estimates(spark, root):
 
 
 def run_cost_per_hour_films(spark, root):
-    return cost_per_hour_films(_vf(spark, root), tables.title_dim(spark, root))
+    """The ranking, also written as tab-separated lines to a new folder."""
+    return _ranked_lines(cost_per_hour_films(_vf(spark, root), tables.title_dim(spark, root)), "cost-per-hour")
 
 
 def run_cost_per_hour_summary(spark, root):
@@ -542,9 +561,16 @@ def run_films_by_star_band(spark, root):
 
 
 def run_completion_rate_by_genre_country(spark, root):
-    return completion_rate_by_genre_country(
+    """The rates, also written as tab-separated lines to a new folder, highest rate first."""
+    rates = completion_rate_by_genre_country(
         _vf(spark, root), tables.title_dim(spark, root), tables.member_dim(spark, root)
     )
+    saved = saved_table(rates, "completion-rates")
+    order = [F.desc("rate"), F.col("genre"), F.col("country")]
+    keys = ["genre", "country"]
+    path = new_work_dir(spark, "completion-rate-lines")
+    write_tsv(saved, path, keys, [c for c in saved.columns if c not in keys], key_sep="#", order=order)
+    return saved
 
 
 def run_completion_rate_every_viewing(spark, root):

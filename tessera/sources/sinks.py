@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import new_work_dir
+
 
 def tsv_line(keys: Sequence[str], values: Sequence[str], key_sep: str = "|") -> Column:
     """``key1|key2 TAB value1 TAB value2`` with numbers in their plain text form."""
@@ -52,6 +54,12 @@ def write_single_file(df: DataFrame, path: str, position: str = "position", line
     return path
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a typed table to a new work folder and read back."""
+    path = write_table(df, new_work_dir(df.sparkSession, name))
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a typed table as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tessera.functions.text import WHITESPACE_CLASS, is_blank, trim_control
 
 FIELD_COUNT = 21
-# One CSV field: quoted (with "" for a quote) or free of commas and quotes.
-FIELD_PATTERN = '[\\x00-\\x20]*"(?:[^"]|"")*"[\\x00-\\x20]*|[^,"]*'
-LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$"
+# One CSV field: quoted (with "" for a quote) or free of commas and quotes. The
+# possessive repeats never backtrack, so a line of any length takes a constant stack.
+FIELD_PATTERN = '[\\x00-\\x20]*+"(?:[^"]|"")*+"[\\x00-\\x20]*+|[^,"]*+'
+LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+$"
 EXTRACT_PATTERN = f"({FIELD_PATTERN}),"
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"

@@ -1,19 +1,17 @@
 """An exactly-once table for ``foreachBatch`` output.
 
-Structured Streaming replays a micro-batch after a failure with the same
-input and state, so its output is identical; the sink must only make sure a
-replay never doubles it. Each attempt writes its rows into a folder of its
-own (``batch_id=N/attempt=aXXXX``) and then records itself in a commit marker
-for the batch (``_commits/batch_id=N``), written only if none exists. Readers
-use the committed attempt of each batch and ignore the others, so nothing is
-ever deleted or overwritten.
+Structured Streaming replays a micro-batch after a failure with the same input
+and state, so its output is identical; the sink must only make sure a replay
+never doubles it. Each attempt writes its rows into a folder of its own
+(``batch_id=N/attempt=aXXXX``), which Spark completes with a success file.
+Readers take one complete attempt of each batch. An interrupted attempt stays
+unread, whatever part of it was written, and nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,17 +24,12 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
-        marker = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
-        try:
-            marker.coalesce(1).write.mode("errorifexists").json(
-                f"{self.path}/_commits/batch_id={batch_id}"
-            )
-        except AnalysisException as exc:
-            if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-                raise
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Committed rows of every batch, with their ``batch_id``."""
-        commits = spark.read.schema("attempt string, batch_id long").json(f"{self.path}/_commits")
-        data = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-        return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        """The rows of every completed batch, with their ``batch_id``."""
+        root = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
+        found = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(root)
+        complete = sorted(status.getPath().getParent().toString() for status in found)
+        # The attempts of a batch hold the same rows; the first by name is read.
+        by_batch = {path.rpartition("/")[0]: path for path in reversed(complete)}
+        return spark.read.option("basePath", self.path).parquet(*sorted(by_batch.values())).drop("attempt")

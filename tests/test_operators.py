@@ -6,7 +6,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tessera.operators.heavy_hitters import misra_gries
-from tessera.operators.joins import broadcast_if_small, measured_size
 from tessera.operators.ranking import top_n_per_group, with_position
 from tessera.operators.versions import first_deliveries, latest_version
 
@@ -67,21 +66,3 @@ def test_misra_gries_error_is_bounded(spark):
         guess = est.get(word, 0)
         assert 0 <= true_count - guess <= bound
     assert all(word in est for word, c in exact.items() if c > bound)
-
-
-def test_broadcast_if_small_checks_row_count(spark):
-    small = spark.range(10)
-    assert "broadcast" in str(small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().logical()).lower()
-    assert broadcast_if_small(small, 5) is small
-
-
-def test_broadcast_if_small_measures_bytes(spark):
-    # 100 rows of a 1000-character text: about 100 kB of values.
-    wide = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
-    rows, size = measured_size(wide, 1000)
-    assert rows == 100 and 100_000 <= size <= 110_000
-    assert broadcast_if_small(wide, 1000, max_bytes=50_000) is wide
-    hinted = broadcast_if_small(wide, 1000, max_bytes=200_000)
-    assert "broadcast" in str(wide.join(hinted, "id")._jdf.queryExecution().logical()).lower()
-    empty = spark.createDataFrame([], "id long, tags array<string>")
-    assert measured_size(empty, 10) == (0, 0)

@@ -9,17 +9,28 @@ import re
 import pytest
 
 from tessera.plans import reports, sales, text, tpch, viewing
+from tessera.sources import tables
+from tessera.sources.tpch import parse_customers, parse_orders
 from tests.conftest import data_root
 
+
+def viewing_job(job, *dims):
+    read = {"title": tables.title_dim, "member": tables.member_dim}
+    return lambda spark, root: job(tables.viewing_fact(spark, root), *[read[d](spark, root) for d in dims])
+
+
+# Jobs that write their result are planned before they write it.
 JOBS = {
-    "word_count_filtered": text.run_word_count_filtered,
+    "word_count_filtered": lambda spark, root: text.word_count(tables.text_lines(spark, root)),
     "top_k_words": text.run_top_k_words,
-    "profit_by_customer": sales.run_profit_by_customer,
+    "profit_by_customer": sales.run_profit_by_customer_id,
     "order_stats": sales.run_order_stats,
-    "customer_order_comments": tpch.run_customer_order_comments,
-    "top_titles_by_hours": viewing.run_top_titles_by_hours,
-    "cost_per_hour_films": viewing.run_cost_per_hour_films,
-    "completion_rate_by_genre_country": viewing.run_completion_rate_by_genre_country,
+    "customer_order_comments": lambda spark, root: tpch.customer_order_comments(
+        parse_customers(tables.tpch_lines(spark, root)), parse_orders(tables.tpch_lines(spark, root))
+    ),
+    "top_titles_by_hours": viewing_job(viewing.top_titles_by_hours, "title"),
+    "cost_per_hour_films": viewing_job(viewing.cost_per_hour_films, "title"),
+    "completion_rate_by_genre_country": viewing_job(viewing.completion_rate_by_genre_country, "title", "member"),
     "completion_coverage_summary": viewing.run_completion_coverage_summary,
     "hours_by_genre_country": viewing.run_hours_by_genre_country,
     "top_titles_per_country": viewing.run_top_titles_per_country,
