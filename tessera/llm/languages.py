@@ -63,7 +63,7 @@ def word_grams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @dataclass
 class LanguageModel:
     langs: list[str]
-    #: Log-probability of each trigram and penalty of each script, a column for each language.
+    #: Log-probability of each trigram, a row for each language, and penalty of each script, a column for each.
     grams: np.ndarray
     scripts: np.ndarray
 
@@ -71,7 +71,7 @@ class LanguageModel:
         grams, starts, scripts = word_grams(text)
         if not len(starts) or not self.langs:
             return {"lang": UNKNOWN, "share": 0.0, "spans": []}
-        scores = np.add.reduceat(self.grams[grams], starts) - self.scripts[scripts]
+        scores = np.stack([np.add.reduceat(own[grams], starts) for own in self.grams], axis=1) - self.scripts[scripts]
         path = best_path(scores, SWITCH_PENALTY)
         letters = np.diff(starts, append=len(grams)) - 1
         by_lang = np.bincount(path, letters, minlength=len(self.langs))
@@ -84,24 +84,24 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The labels with the greatest sum of scores less ``penalty`` for each switch (Viterbi)."""
     main = int(scores.sum(axis=0).argmax())
-    # If no run of words gains half a penalty in another language, no switch can pay.
     gain = np.cumsum(scores - scores[:, main : main + 1], axis=0)
-    before = np.minimum(np.minimum.accumulate(gain, axis=0) , 0)
-    if (gain - before).max() <= penalty / 2:
+    run = (gain - np.minimum(np.minimum.accumulate(gain, axis=0), 0)).max()
+    ends = gain.max() + (gain[-1] - np.minimum(gain.min(axis=0), 0)).max()
+    # A path with the main language in it has a switch for each run in another one, and a
+    # path without it gains most at both ends. If neither pays, there is no switch.
+    if run <= penalty and ends <= penalty:
         return np.full(len(scores), main)
-    came_from = np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    total = scores[0].copy()
-    for i in range(1, len(scores)):
-        best = int(total.argmax())
-        switch = total < total[best] - penalty
-        came_from[i] = np.where(switch, best, stay)
-        total = np.where(switch, total[best] - penalty, total) + scores[i]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = came_from[i, path[i]]
-    return path
+    words = scores.tolist()
+    total, totals = words[0], []
+    for word in words[1:]:
+        totals.append(total)
+        switched = max(total) - penalty
+        total = [max(t, switched) + s for t, s in zip(total, word, strict=True)]
+    path = [total.index(max(total))]
+    for total in reversed(totals):
+        best = max(total)
+        path.append(path[-1] if total[path[-1]] >= best - penalty else total.index(best))
+    return np.array(path[::-1])
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -126,13 +126,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
             kept[row["lang"]] = kept.get(row["lang"], 0) + np.frombuffer(row[column], np.int64)
     langs = sorted(grams)
     if not langs:
-        return LanguageModel([], np.zeros((1 << TABLE_BITS, 0)), np.zeros((len(SCRIPTS), 0)))
+        return LanguageModel([], np.zeros((0, 1 << TABLE_BITS), np.float32), np.zeros((len(SCRIPTS), 0)))
     seen = np.stack([grams[lang] for lang in langs], axis=1) + 0.1
     words = np.stack([scripts[lang] for lang in langs], axis=1)
     used = words >= 0.01 * words.sum(axis=0)
     # A script that no language uses leaves all of them as candidates.
     narrowed = np.where(used | ~used.any(axis=1, keepdims=True), 0.0, OTHER_SCRIPT)
-    return LanguageModel(langs, np.log(seen / seen.sum(axis=0)), narrowed)
+    return LanguageModel(langs, np.ascontiguousarray(np.log(seen / seen.sum(axis=0)).T, np.float32), narrowed)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
