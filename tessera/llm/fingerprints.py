@@ -90,7 +90,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     folder = new_work_dir(docs.sparkSession, "fingerprints")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    ordered = texts.filter("id is not null").repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    ordered = texts.filter("id is not null").repartitionByRange("id").sortWithinPartitions("id", "text")
     ordered.mapInArrow(
         lambda batches: record_batches(_edit_in_order(batches), _EDITED, size=1024), _EDITED_DDL
     ).write.parquet(folder)

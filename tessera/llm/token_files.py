@@ -66,7 +66,7 @@ def write_token_files(
     sample = texts.orderBy(F.xxhash64("id"), "text").limit(SAMPLE_DOCUMENTS)
     trained = sample.mapInArrow(writer.train, "dictionary binary").first()
     writer.save(bytes(trained[0]) if trained else b"")
-    ordered = texts.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
     ordered.mapInArrow(
         lambda batches: record_batches(writer.write(batches), _MANIFEST),
         "part long, path string, documents long, tokens long",
