@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.formatting import double_text
-from tessera.operators.ranking import top_n
+from tessera.operators.ranking import top_n, with_position
 from tessera.session import new_work_dir
 from tessera.sources import tables
 from tessera.sources.sinks import saved_table, write_lines, write_tsv
@@ -93,6 +93,57 @@ def sales_by_month_category(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_rfm_segments(sales: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 of each customer's last order, number of orders and total sales.
+
+    A score tells in which fifth of all customers this one stands, by how many are
+    strictly worse, so equal customers score the same. Undated records are left out.
+    """
+    day = F.when(F.col("order_date").rlike(MONTH_DATE), F.to_date(F.try_to_timestamp("order_date", F.lit("M/d/yy"))))
+    customers = saved_table(
+        sales.withColumn("day", day)
+        .filter("day is not null")
+        .groupBy("customer_id")
+        .agg(F.max("day").alias("last"), F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("exact")),
+        "customer-measures",
+    )
+    totals = customers.agg(F.max("last").alias("last"), F.count("*").alias("n")).first()
+    scored = customers
+    for measure, name in (("last", "recency_score"), ("orders", "orders_score"), ("exact", "sales_score")):
+        placed = with_position(customers.select("customer_id", measure), [F.col(measure), F.col("customer_id")])
+        worse = placed.groupBy(measure).agg((F.min("position") - 1).alias("worse"))
+        score = (1 + F.floor(5 * F.col("worse") / totals["n"])).cast("int")
+        scored = scored.join(worse.select(measure, score.alias(name)), measure)
+    return scored.select(
+        "customer_id",
+        F.date_diff(F.lit(totals["last"]), "last").alias("recency_days"),
+        "orders",
+        F.col("exact").cast("double").alias("sales"),
+        "recency_score",
+        "orders_score",
+        "sales_score",
+    )
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much oftener than by chance (lift)."""
+    baskets = saved_table(sales.select("order_id", "product_id").distinct(), "baskets")
+    n = baskets.agg(F.count_distinct("order_id")).first()[0]
+    single = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    second = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(second, "order_id")
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(single.toDF(f"product_{side}", f"n_{side}"), f"product_{side}")
+    lift = F.col("orders") * F.lit(float(n)) / (F.col("n_a") * F.col("n_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
 def top_customers_by_profit(sales: DataFrame, n: int = 10) -> DataFrame:
     """The n customer ids with the highest total profit, ties by id, positions 1..n."""
     exact = sales.groupBy("customer_id").agg(F.sum("profit").alias("exact"))
@@ -209,6 +260,14 @@ def run_sales_by_month_category(spark, root):
     return sales_by_month_category(_sales(spark, root))
 
 
+def run_customer_rfm_segments(spark, root):
+    return customer_rfm_segments(_sales(spark, root))
+
+
+def run_products_bought_together(spark, root):
+    return products_bought_together(_sales(spark, root))
+
+
 def run_top_customers_by_profit(spark, root):
     return top_customers_by_profit(_sales(spark, root))
 
@@ -314,6 +373,27 @@ from (
   from kept)
 where month is not null group by 1, 2"""
 
+CUSTOMER_RFM_SEGMENTS_SQL = _SALES + """, dated as (
+  select *, cast(try_strptime(order_date, '%m/%d/%y') as date) as day from kept
+  where regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')),
+customers as (
+  select customer_id, date_diff('day', max(day), (select max(day) from dated)) as recency_days,
+         count(distinct order_id) as orders, sum(sales) as exact
+  from dated where day is not null group by 1)
+select customer_id, cast(recency_days as int) as recency_days, orders, cast(exact as double) as sales,
+       cast(1 + 5 * (rank() over (order by recency_days desc) - 1) // count(*) over () as int) as recency_score,
+       cast(1 + 5 * (rank() over (order by orders) - 1) // count(*) over () as int) as orders_score,
+       cast(1 + 5 * (rank() over (order by exact) - 1) // count(*) over () as int) as sales_score
+from customers"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _SALES + """, baskets as (select distinct order_id, product_id from kept),
+single as (select product_id, count(*) as n from baskets group by 1)
+select a.product_id as product_a, b.product_id as product_b, count(*) as orders,
+       count(*) * (select count(distinct order_id) from baskets) / (any_value(x.n) * any_value(y.n)) as lift
+from baskets a join baskets b on a.order_id = b.order_id and a.product_id < b.product_id
+join single x on x.product_id = a.product_id join single y on y.product_id = b.product_id
+group by 1, 2"""
+
 TOP_CUSTOMERS_BY_PROFIT_SQL = _SALES + """select
   cast(row_number() over (order by sum(profit) desc, customer_id) as int) as position,
   customer_id, cast(sum(profit) as double) as profit

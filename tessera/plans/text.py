@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_word, is_blank, tokens
 from tessera.operators.heavy_hitters import misra_gries
-from tessera.operators.ranking import top_n, with_position
+from tessera.operators.ranking import top_n, top_n_per_group, with_position
 from tessera.session import new_work_dir
 from tessera.sources import tables
 from tessera.sources.sinks import saved_table, write_tsv
@@ -133,6 +133,26 @@ def word_count_per_file(lines: DataFrame, col: str = "value", min_length: int =
     return words.groupBy("file", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def corpus_inverted_index(lines: DataFrame, col: str = "value", min_length: int = 5) -> DataFrame:
+    """For each cleaned word and file, the lines that hold it and how often it occurs."""
+    words = cleaned_words(lines, col, min_length, keep=("file", "line_no"))
+    per_line = words.groupBy("word", "file", "line_no").agg(F.count("*").alias("n"))
+    return per_line.groupBy("word", "file").agg(
+        F.array_sort(F.collect_list("line_no")).alias("lines"), F.sum("n").alias("occurrences")
+    )
+
+
+def distinctive_words_per_file(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Per file the n words with the highest count x ln(files / files with the word)."""
+    all_files = lines.agg(F.count_distinct("file")).first()[0]
+    counts = word_count_per_file(lines)
+    spread = counts.groupBy("word").agg(F.count("*").alias("files")).filter(F.col("files") < all_files)
+    score = F.round(F.col("count") * F.log(F.lit(all_files) / F.col("files")), 9)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    ranked = top_n_per_group(scored, ["file"], [F.col("score").desc(), F.col("word")], n)
+    return ranked.select("file", "rank", "word", "count", "files", "score")
+
+
 def export_word_counts_tsv(
     lines: DataFrame,
     base_dir: str,
@@ -228,6 +248,16 @@ def run_word_count_per_file(spark, root):
     return word_count_per_file(_lines(spark, root))
 
 
+def run_corpus_inverted_index(spark, root):
+    """The index, written in word order so that a lookup reads few files."""
+    index = corpus_inverted_index(_lines(spark, root))
+    return saved_table(index.repartitionByRange("word").sortWithinPartitions("word", "file"), "inverted-index")
+
+
+def run_distinctive_words_per_file(spark, root):
+    return distinctive_words_per_file(_lines(spark, root))
+
+
 def run_export_word_counts_tsv(spark, root):
     _, lines = export_word_counts_tsv(_lines(spark, root), new_work_dir(spark, "export"))
     return lines
@@ -296,6 +326,23 @@ where word <> '' group by word"""
 WORD_COUNT_PER_FILE_SQL = f"""with {_TOKENS}, {_WORDS}
 select file, word, count(*) as count from words where length(word) >= 5 group by file, word"""
 
+CORPUS_INVERTED_INDEX_SQL = """with numbered_lines as (
+  select file, line_no, unnest(regexp_split_to_array(value, '[ \\t\\n\\v\\f\\r]+')) as token from text_lines),
+words as (select file, line_no, lower(regexp_replace(token, '[^a-zA-Z]', '', 'g')) as word from numbered_lines)
+select word, file, list_sort(list(distinct line_no)) as lines, count(*) as occurrences
+from words where length(word) >= 5 group by word, file"""
+
+DISTINCTIVE_WORDS_PER_FILE_SQL = f"""with {_TOKENS}, {_WORDS},
+counts as (select file, word, count(*) as count from words where length(word) >= 5 group by file, word),
+scored as (
+  select *, count(*) over (partition by word) as files,
+         round(count * ln((select count(distinct file) from text_lines) / count(*) over (partition by word)), 9) as score
+  from counts)
+select file, cast(row_number() over (partition by file order by score desc, word) as int) as rank,
+       word, count, files, score
+from scored where files < (select count(distinct file) from text_lines)
+qualify rank <= 10"""
+
 EXPORT_WORD_COUNTS_TSV_SQL = f"""with {_TOKENS}, {_WORDS}
 select word || chr(9) || cast(count(*) as varchar) as line from words where length(word) >= 5
 group by word having count(*) >= 10"""
