@@ -2,7 +2,7 @@
 completion rates, kept current as delivery files land.
 
 All three share one stateful step. A streaming aggregation keyed by
-``viewing_id`` keeps, in the state store, each column of the earliest
+``viewing_id`` keeps, in the state store, the job's columns of the earliest
 delivery (smallest ``ingested_at``) and the first and last micro-batch in
 which the viewing was seen. In update mode a micro-batch emits the viewings it
 touched; those whose first and last batch are the current one are new, and
@@ -16,6 +16,8 @@ Downstream results are kept as per-batch deltas in an exactly-once
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +37,14 @@ def viewing_stream(spark: SparkSession, source: str, **options: str) -> DataFram
     return spark.readStream.schema(VIEWING_FACT).options(**options).parquet(source)
 
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Per touched viewing: its earliest delivery and whether it is new in this batch."""
+def first_delivery_updates(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per touched viewing: ``columns`` of its earliest delivery and the batches that saw it.
+
+    Only these columns are kept in state.
+    """
     marked = stream.withColumn("_batch_time", F.current_timestamp())
     return marked.groupBy("viewing_id").agg(
-        *[F.min_by(c, "ingested_at").alias(c) for c in VIEWING_COLUMNS],
+        *[F.min_by(c, "ingested_at").alias(c) for c in columns],
         F.min("ingested_at").alias("ingested_at"),
         F.min("_batch_time").alias("_first_batch"),
         F.max("_batch_time").alias("_last_batch"),
@@ -49,7 +54,7 @@ def first_delivery_updates(stream: DataFrame) -> DataFrame:
 def new_viewings(updates: DataFrame) -> DataFrame:
     """The rows of a micro-batch's updates that are seen for the first time."""
     fresh = updates.filter(F.col("_first_batch") == F.col("_last_batch"))
-    return fresh.select("viewing_id", *VIEWING_COLUMNS, "ingested_at")
+    return fresh.drop("_first_batch", "_last_batch")
 
 
 def _start(updates: DataFrame, handle, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -77,7 +82,7 @@ def start_viewing_dedup(
 ) -> StreamingQuery:
     """Append each viewing once, with the values of its first delivery."""
     sink = BatchTable(table)
-    return _start(first_delivery_updates(stream), sink.write, checkpoint, trigger)
+    return _start(first_delivery_updates(stream, VIEWING_COLUMNS), sink.write, checkpoint, trigger)
 
 
 def read_clean_viewings(spark: SparkSession, table: str) -> DataFrame:
@@ -97,7 +102,7 @@ def start_hours_per_title(
         )
         sink.write(delta, batch_id)
 
-    return _start(first_delivery_updates(stream), handle, checkpoint, trigger)
+    return _start(first_delivery_updates(stream, ["title_id", "seconds"]), handle, checkpoint, trigger)
 
 
 def read_hours_per_title(spark: SparkSession, table: str) -> DataFrame:
@@ -129,7 +134,8 @@ def start_completion_by_genre_country(
         )
         sink.write(delta, batch_id)
 
-    return _start(first_delivery_updates(stream), handle, checkpoint, trigger)
+    updates = first_delivery_updates(stream, ["member_id", "title_id", "completed"])
+    return _start(updates, handle, checkpoint, trigger)
 
 
 def read_completion_by_genre_country(spark: SparkSession, table: str) -> DataFrame:
