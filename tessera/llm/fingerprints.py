@@ -6,8 +6,9 @@ or against each of 128 bits, with a weight that grows with the logarithm of its
 count. Fingerprints of similar texts differ in few bits.
 
 The search keeps several tables of the fingerprints. They split the bits into
-blocks, and each table is keyed by some of them: two fingerprints within the
-radius agree on all the blocks of at least one table.
+blocks, and each table is keyed by some of them. Keys are also looked up with single
+bits changed: two fingerprints within the radius differ by no more in the blocks of at
+least one table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from tessera.session import new_work_dir
 
 BITS = 128
 TERM_WORDS = 5
+#: Differing bits up to which two texts count as near copies. In texts of 200 words or more, 97 % of the copies
+#: with one changed word in a hundred are within it; unrelated texts mostly differ in more than 40 bits.
+NEAR_BITS = 19
 _TERMS_AT_ONCE = 1 << 15
 
 _EDITED = pa.schema([
@@ -132,38 +136,64 @@ def _edited(doc_id: int, text: str, own: tuple, following: str, after: tuple) ->
     return doc_id, len(text), *own, digest, *simhash(edited), *after, None, None
 
 
-def block_masks(radius: int, intact: int = 1) -> list[tuple[int, int]]:
-    """Masks of the key bits of each table, as signed halves.
+def blocks(radius: int, intact: int = 1, flips: int = 0) -> list[range]:
+    """The bits in blocks, so many that ``radius`` differing bits leave ``intact`` blocks
+    with at most ``flips`` of them each."""
+    count = radius // (flips + 1) + intact
+    return [range(BITS * i // count, BITS * (i + 1) // count) for i in range(count)]
 
-    With ``radius + intact`` blocks, ``radius`` differing bits leave ``intact``
-    blocks equal. More of them make longer keys and more tables.
-    """
-    blocks = radius + intact
-    bounds = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = []
-    for chosen in combinations(range(blocks), intact):
-        mask = sum((1 << bounds[b + 1]) - (1 << bounds[b]) for b in chosen)
-        masks.append(tuple(half - (half >> 63 << 64) for half in (mask >> 64, mask & (1 << 64) - 1)))
-    return masks
+
+def _halves(bits: int) -> tuple[int, int]:
+    """128 bits as two signed halves."""
+    return tuple(half - (half >> 63 << 64) for half in (bits >> 64, bits & (1 << 64) - 1))
+
+
+def _with_keys(prints: DataFrame, keys: list[tuple[int, int, int]]) -> DataFrame:
+    """Each row once for each (table, key bits, changed bits), with its table and key."""
+    listed = ", ".join(f"struct({', '.join(f'{n}L' for n in (t, *_halves(m), *_halves(c)))})" for t, m, c in keys)
+    table, mask_high, mask_low, changed_high, changed_low = (F.col(f"by.col{i}") for i in range(1, 6))
+    key = F.xxhash64(
+        table,
+        F.col("high").bitwiseAND(mask_high).bitwiseXOR(changed_high),
+        F.col("low").bitwiseAND(mask_low).bitwiseXOR(changed_low),
+    )
+    return prints.withColumn("by", F.explode(F.expr(f"array({listed})"))).withColumns({"table": table, "key": key}).drop("by")
 
 
-def similar_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = 3, intact: int = 1) -> DataFrame:
+def similar_fingerprints(
+    queries: DataFrame, all_rows: DataFrame, radius: int = NEAR_BITS, intact: int = 1, flips: int = 1
+) -> DataFrame:
     """For each distinct fingerprint (high, low) of ``queries``, how many rows of
     ``all_rows`` lie within ``radius`` bits, equal ones included: (high, low, n_near).
 
+    The result does not depend on ``intact`` and ``flips``. More of either make longer
+    keys, which leave fewer fingerprints to compare, but more rows: of both sides for
+    ``intact``, of ``queries`` alone for ``flips``.
+
     Equal fingerprints are counted first, so copies cost one row. Rows with a null
     half are ignored. A query without any similar row is not returned.
     """
-    masks = block_masks(radius, intact)
-    key = F.explode(F.array(*[
-        F.xxhash64(F.lit(t), F.col("high").bitwiseAND(F.lit(high)), F.col("low").bitwiseAND(F.lit(low)))
-        for t, (high, low) in enumerate(masks)
-    ]))
-    tables = all_rows.groupBy("high", "low").agg(F.count("*").alias("copies")).withColumn("key", key)
-    tables = tables.withColumnsRenamed({"high": "near_high", "low": "near_low"})
-    asked = queries.select("high", "low").distinct().withColumn("key", key)
+    parts = blocks(radius, intact, flips)
+    masks = [sum(1 << bit for bit in part) for part in parts]
+    changes = [[sum(1 << b for b in bits) for n in range(flips + 1) for bits in combinations(part, n)] for part in parts]
+    # A table is named by the set of its blocks.
+    tables = [(sum(1 << b for b in t), sum(masks[b] for b in t), t) for t in combinations(range(len(parts)), intact)]
+    stored = [(name, mask, 0) for name, mask, _ in tables]
+    looked_up = [(name, mask, sum(c)) for name, mask, t in tables for c in product(*[changes[b] for b in t])]
+
+    counted = all_rows.groupBy("high", "low").agg(F.count("*").alias("copies"))
+    counted = _with_keys(counted, stored).drop("table").withColumnsRenamed({"high": "near_high", "low": "near_low"})
+    asked = _with_keys(queries.select("high", "low").distinct(), looked_up).withColumnRenamed("key", "asked_key")
+
     near = distance(("high", "low"), ("near_high", "near_low")) <= radius
-    pairs = asked.join(tables, (asked["key"] == tables["key"]) & near)
-    # Several tables may hold the same pair.
-    pairs = pairs.select("high", "low", "near_high", "near_low", "copies").distinct()
+    # Several tables may hold a pair. It counts in the one without similar blocks above its own.
+    similar = sum(F.when(_differing(mask) <= flips, 1 << b).otherwise(0).cast("long") for b, mask in enumerate(masks))
+    once = similar - F.col("table") < F.col("table").bitwiseAND(-F.col("table"))
+    pairs = asked.join(counted, (F.col("asked_key") == F.col("key")) & near & once)
     return pairs.groupBy("high", "low").agg(F.sum("copies").alias("n_near"))
+
+
+def _differing(mask: int) -> Column:
+    """Differing bits of a pair of fingerprints under a mask."""
+    halves = zip(("high", "low"), _halves(mask), strict=True)
+    return sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"near_{c}")).bitwiseAND(F.lit(half))) for c, half in halves if half)

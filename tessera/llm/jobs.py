@@ -29,8 +29,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def run_document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, each compared with an edited copy and the next document.
 
-    ``n_near`` counts the documents within three bits, the document itself
-    included, for the documents whose id is divisible by 20; null for others.
+    ``n_near`` counts the near copies of a document, itself included, for the
+    documents whose id is divisible by 20; null for others.
     """
     found = fingerprints.fingerprint_edits(_table(spark, root, "documents"))
     near = fingerprints.similar_fingerprints(found.filter("id % 20 = 0"), found)

@@ -61,3 +61,32 @@ def test_search_finds_all_within_radius(spark):
     for radius, intact in ((3, 1), (5, 2), (0, 1)):
         found = {(r[0], r[1]): r[2] for r in similar_fingerprints(table.limit(90), table, radius, intact).collect()}
         assert found == {q: sum(bits(q, p) <= radius for p in prints) for q in set(prints[:90])}
+
+
+def test_search_with_any_blocks_finds_the_same(spark):
+    rng = random.Random(7)
+    prints = [(0, 0), (-1, -1), (-1 << 63, 1)]
+    for _ in range(150):
+        bits_set = [rng.sample(range(64), rng.randint(0, 8)) for _ in range(2)]
+        prints.append(tuple(sum(1 << b for b in half) - (63 in half) * (1 << 64) for half in bits_set))
+    table = spark.createDataFrame([*prints, (None, None)], "high long, low long")
+    for radius, intact, flips in ((12, 1, 0), (12, 1, 1), (7, 2, 0), (3, 2, 1), (19, 1, 1), (8, 1, 2)):
+        found = {(r[0], r[1]): r[2] for r in similar_fingerprints(table, table, radius, intact, flips).collect()}
+        assert found == {q: sum(bits(q, p) <= radius for p in prints) for q in set(prints)}
+
+
+def test_copies_with_changed_words_are_found(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(2000)]
+    originals, copies = [], []
+    for n in (200, 500) * 60:
+        text = rng.choices(words, k=n)
+        originals.append(simhash(" ".join(text)))
+        for i in rng.sample(range(n), n // 200):
+            text[i] = "changed"
+        copies.append(simhash(" ".join(text)))
+    ddl = "high long, low long"
+    near = similar_fingerprints(spark.createDataFrame(originals, ddl), spark.createDataFrame(originals + copies, ddl))
+    counts = [r["n_near"] for r in near.collect()]
+    assert len(counts) == 120 and set(counts) <= {1, 2}
+    assert counts.count(2) >= 0.97 * 120
