@@ -25,6 +25,26 @@ def test_changed_notices():
     assert len(find_notices(f"{wording} {'word ' * 100} {wording}", known)) == 2
 
 
+def test_related_licenses_are_told_apart():
+    known = templates(NOTICES)
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "GPL-2.0": notice.format("program", "General", "2"),
+        "GPL-3.0": notice.format("program", "General", "3"),
+        "LGPL-2.1": notice.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0": notice.format("library", "Lesser General", "3"),
+        "AGPL-3.0": notice.format("program", "Affero General", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    for name, text in texts.items():
+        assert [f["license"] for f in find_notices(text, known)] == [name]
+    assert [f["license"] for f in find_notices(" ".join(texts.values()), known)] == list(texts)
+    assert find_notices(notice.format("program", "General", "9"), known) == []
+
+
 def test_odd_rows(spark):
     frame = spark.createDataFrame([(None,), ("",), ("MIT",), ("released under the mit license",)], "text string")
     found = [r[0] for r in frame.select(license_notices("text")).collect()]
