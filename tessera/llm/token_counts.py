@@ -1,9 +1,10 @@
 """Token counts of documents without their token ids.
 
 Texts are cut into pre-tokens, which merges never cross. Each distinct pre-token of
-the whole corpus is encoded once. The counts of the most frequent ones are sent to
-all tasks, a table of fixed size that covers nine tenths of a text; the others are
-joined to the documents' pre-token frequencies.
+the whole corpus is encoded once. The counts of the most frequent short ones are sent
+to all tasks, a table of bounded size that covers nine tenths of a text with spaces; the
+others are joined to the documents' pre-token frequencies. A text without spaces, as in
+Chinese or Thai, is one long pre-token.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import part_encoder
+from tessera.llm.tokens import KEPT_CHARS, part_encoder
 from tessera.llm.words import record_batches, rows
 from tessera.session import new_work_dir
 
@@ -47,8 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         lambda batches: record_batches(_sizes(batches, tokenizer), _SIZES), "part string, times long, tokens long"
     ).write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts").select("part", "tokens", "times")
-    frequent = parts.orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "tokens")
-    sent = spark.sparkContext.broadcast(dict(frequent.toLocalIterator()))
+    sent = spark.sparkContext.broadcast(dict(_frequent(parts).toLocalIterator()))
 
     # One row with the known count of each document, and one for each rarer pre-token in it.
     texts.mapInArrow(
@@ -70,6 +70,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     )
 
 
+def _frequent(parts: DataFrame) -> DataFrame:
+    """The most frequent pre-tokens that are short: at most FREQUENT times KEPT_CHARS characters."""
+    short = parts.filter(F.length("part") <= KEPT_CHARS)
+    return short.orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "tokens")
+
+
 def _parts(text: str | None, tokenizer: str) -> list[str]:
     """The pre-tokens of a text; the first is marked by a zero, as no space precedes it."""
     first, others = part_encoder(tokenizer).parts(text or "")
@@ -79,7 +85,13 @@ def _parts(text: str | None, tokenizer: str) -> list[str]:
 def _frequencies(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple]:
     counts: Counter[str] = Counter()
     for (text,) in rows(batches, "text"):
-        counts.update(_parts(text, tokenizer))
+        parts = _parts(text, tokenizer)
+        # Long ones are rarely repeated and could fill the memory.
+        long = [p for p in parts if len(p) > KEPT_CHARS]
+        if long:
+            yield from ((p, 1) for p in long)
+            parts = [p for p in parts if len(p) <= KEPT_CHARS]
+        counts.update(parts)
         if len(counts) > COUNTED_AT_ONCE:
             yield from counts.items()
             counts.clear()

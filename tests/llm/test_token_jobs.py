@@ -89,6 +89,16 @@ def test_token_counts(spark, texts, monkeypatch, frequent):
     assert {tuple(r) for r in found} == expected
 
 
+def test_texts_without_spaces_are_not_sent_to_all_tasks(spark, monkeypatch):
+    sent = []
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, v: sent.append(v) or broadcast(self, v))
+    texts = {i: "漢字かな" * (100 + i // 2) for i in range(20)} | {20: "the word", 21: "漢字 " + "ก" * 5000}
+    found = {r["doc_id"]: r["n_tokens"] for r in count_tokens(table(spark, texts), tokenizer_path(BYTES)).collect()}
+    assert found == {i: len(library(BYTES, t, 2)) - 1 for i, t in texts.items()}
+    assert [set(s) for s in sent] == [{"\0the", "word", "\0漢字"}]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert read_token_files(write_token_files(none, new_work_dir(spark, "t"), tokenizer_path(BYTES), 2)).count() == 0
