@@ -12,6 +12,7 @@ from tessera.llm import (
     near_duplicates,
     packing,
     phrase_index,
+    similarity_join,
     token_counts,
     token_files,
     toxicity,
@@ -52,6 +53,11 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
 
 
+def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents joined up by links between those that share 80 % of their five-word shingles."""
+    return similarity_join.similar_documents(_table(spark, root, "documents"))
+
+
 def run_benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents that repeat 13 consecutive words of a benchmark item, in 5 % of their words or more."""
     index = phrase_index.build_index(_table(spark, root, "documents"))
