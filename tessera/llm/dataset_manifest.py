@@ -36,6 +36,8 @@ from tessera.operators.ranking import with_position
 BLOCK_LEVELS = 10
 NO_SIBLING, LEFT, RIGHT = b"\0", b"\1", b"\2"
 _STEP_BYTES = 33
+# The most groups whose names and digests are sent to every task, some 10 MB.
+SENT_GROUPS = 50_000
 _TOP = 0  # the tree over the groups; other trees are named by the position of their first leaf, from 1
 
 _NODES = pa.schema([
@@ -82,7 +84,9 @@ def dataset_manifest(
     if not n_groups:
         return schema
 
-    named = leaves.join(groups.withColumnRenamed("group", "of"), F.col("group").eqNullSafe(F.col("of")))
+    # Few groups are sent to every task; with many, Spark splits large ones while joining.
+    sent = F.broadcast if n_groups <= SENT_GROUPS else lambda df: df
+    named = leaves.join(sent(groups.withColumnRenamed("group", "of")), F.col("group").eqNullSafe(F.col("of")))
     start = named.select("tree", (F.col("position") - F.col("tree")).alias("place"), "size", F.unhex("leaf").alias("digest"))
     nodes, subroots = _grow(start, largest)
     subroots = subroots.join(groups.select("tree", "rank"), "tree")
@@ -114,7 +118,7 @@ def dataset_manifest(
         reach *= 2
     subroots = groups.join(subroots.select("tree", F.lower(F.hex("digest")).alias("subroot")), "tree")
     subroots = subroots.select(F.col("group").alias("of"), "subroot")
-    return proofs.join(subroots, F.col("group").eqNullSafe(F.col("of"))).select(
+    return proofs.join(sent(subroots), F.col("group").eqNullSafe(F.col("of"))).select(
         "kept.*", "leaf", "subroot", F.lit(root).alias("root"), "proof"
     )
 

@@ -17,10 +17,12 @@ signature.
   least similar pairs that are linked, and far below for others.
 
 Equal sets are one class, and one of them has signatures. Sets that share a
-signature are compared in full. A bucket of n sets is never compared pair by
-pair at first: each of its members meets one other, the one that it shares most
-signatures with, and links join members up. Only those which are still apart
-afterwards are paired.
+signature are compared in full, but a bucket of n sets doesn't start with n^2
+pairs: each of its members meets one other, the one that it shares most
+signatures with, and links join members up. Of the buckets whose members are
+still apart afterwards, small ones are paired, which makes a few rows for each
+member. Large ones hold families of texts with much in common. Their pairs never
+become rows: families are compared on packed bits inside tasks, in blocks.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components
+from tessera.llm.near_duplicates import BLOCK_SHINGLES, _verified_links
 from tessera.llm.words import mix, record_batches, rows, shingle_set
 from tessera.session import new_work_dir
 
@@ -48,6 +51,8 @@ MOST_SIGNATURES = 128
 LEAST_ELEMENTS = 3
 # Rounds in which members of a bucket meet one other each, before the rest are paired.
 MEETINGS = 2
+# Members of the largest buckets that are paired as rows.
+SMALL_BUCKET = 8
 
 _SIGNED = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int32()), ("set_key", pa.int64())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -77,22 +82,26 @@ def similar_documents(
     )
     bucket = Window.partitionBy("key")
     signed = signed.withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
-    signed.filter("n is not null and set_key is not null or low < high").drop("low", "high").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+    signed = _saved(signed.filter("set_key is not null or low < high").drop("low", "high"), f"{folder}/signed")
 
     sizes = signed.filter("set_key is not null").select("id", "n", "set_key")
     members = signed.filter("set_key is null").drop("set_key")
     firsts = sizes.filter("n > 0").groupBy("set_key", "n").agg(F.min("id").alias("b"), F.count("*").alias("copies"))
     links = sizes.join(firsts.filter("copies > 1"), ["set_key", "n"]).select(F.col("id").alias("a"), "b").filter("a <> b")
-    texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    texts = _saved(texts.join(members.select("id").distinct(), "id", "left_semi"), f"{folder}/texts")
 
     for meeting in range(MEETINGS + 1):
         components = connected_components(links)
-        members = _apart(members, components, percent).checkpoint()
-        pairs = _meetings(members, percent) if meeting < MEETINGS else _pairs(members, percent)
-        found = _linked(texts, pairs, shingle_words, percent).write.parquet(f"{folder}/links-{meeting}")
-        found = spark.read.parquet(f"{folder}/links-{meeting}")
+        members = _saved(_apart(members, components), f"{folder}/apart-{meeting}")
+        if meeting < MEETINGS:
+            found = _linked(texts, _meetings(members, percent), shingle_words, percent)
+        else:
+            found = _linked(texts, _pairs(members.filter(f"held <= {SMALL_BUCKET}"), percent), shingle_words, percent)
+            large = members.filter(f"held > {SMALL_BUCKET}")
+            families = connected_components(large.select(F.col("id").alias("a"), F.col("low.id").alias("b")))
+            of_size = large.select("id", F.col("n").alias("n_shingles")).distinct()
+            found = found.unionAll(_verified_links(texts, of_size, families, shingle_words, percent, BLOCK_SHINGLES))
+        found = _saved(found, f"{folder}/links-{meeting}")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(found)
         members = members.select("key", "id", "n")
     return sizes.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
@@ -100,14 +109,19 @@ def similar_documents(
     )
 
 
-def _apart(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Members of the buckets that hold sets of different components, with the
-    bucket's first member of the smallest component and last of the largest."""
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that hold sets of different components, with the bucket's
+    size, its first member of the smallest component and its last of the largest."""
     labelled = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("component")
     )
     member = F.struct("component", "id", "n")
-    ends = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+    ends = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("held"))
     return labelled.join(ends.filter("low.component < high.component"), "key")
 
 
@@ -125,10 +139,16 @@ def _meetings(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's sets that are still in different components."""
+    """Pairs of a bucket's sets that are still in different components.
+
+    Linked sets with layouts that rely on chance share many signatures: pairs that
+    met by one only are left out.
+    """
     one = members.select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
     other = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    return one.join(other, "key").filter(F.expr("of_a < of_b") & _close("n_a", "n_b", percent)).select("a", "b").distinct()
+    met = one.join(other, "key").filter(F.expr("of_a < of_b") & _close("n_a", "n_b", percent))
+    shared = met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n_a").alias("n"))
+    return shared.filter((F.col("shared") > 1) | (F.col("n") <= _certain(percent))).select("a", "b")
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -183,6 +203,15 @@ def signature_keys(elements: np.ndarray, percent: int) -> np.ndarray:
 _END = np.uint64((1 << 64) - 1)
 
 
+@cache
+def _certain(percent: int) -> int:
+    """The largest size up to which, and one band further, linked sets are sure to share a signature."""
+    low = 1
+    while layout(low, 100 * low // percent, percent)[0] == 1:
+        low = 100 * low // percent + 1
+    return 100 * low // percent
+
+
 @cache
 def _cuts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Edges of all parts in the domain of hashes, the parts that each signature of a

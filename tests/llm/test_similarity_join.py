@@ -8,10 +8,11 @@ from tessera.llm.similarity_join import layout, signature_keys, similar_document
 from tests.llm.test_near_duplicates import brute, made_up_texts
 
 
-@pytest.mark.parametrize("meetings", [0, 2])
+@pytest.mark.parametrize(("meetings", "small"), [(0, 8), (0, 2), (2, 8)])
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (3, 90)])
-def test_components_match_brute_force(spark, monkeypatch, size, percent, meetings):
+def test_components_match_brute_force(spark, monkeypatch, size, percent, meetings, small):
     monkeypatch.setattr(module, "MEETINGS", meetings)
+    monkeypatch.setattr(module, "SMALL_BUCKET", small)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, key string, n int").repartition(3)
     found = similar_documents(docs, shingle_words=size, percent=percent)
