@@ -1,5 +1,5 @@
 """Plain delimited text: line reading, header removal, naive field splitting
-and routing of mixed files by field count.
+and routing of mixed files by field count or file name.
 
 These are for raw files whose fields never contain the separator. Files with
 quoted fields go through the quote-aware retail parser instead; the naive
@@ -14,8 +14,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tessera.functions.text import WHITESPACE_CLASS, is_blank, trim_control
+from tessera.functions.text import WHITESPACE_CLASS, is_blank, missing_to_null, trim_control
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,13 +64,14 @@ def route_by_arity(
     layouts: Mapping[int, Sequence[str]],
     col: str = "line",
     sep: str = ",",
-) -> dict[int, DataFrame]:
-    """Split mixed lines into one table per field count.
+) -> tuple[dict[int, DataFrame], DataFrame]:
+    """Split mixed lines into one table per field count, and the lines that fit none.
 
     ``layouts`` maps a field count to the column names of that table; each
     table gets its columns by position, trimmed of control characters and
-    spaces. Lines of any other width appear in no table. Two tables of the
-    same width cannot be told apart this way; give them separate inputs.
+    spaces. Lines of any other width come back unchanged, with their number of
+    ``fields``. Tables of the same width are told apart by their files: see
+    ``route_by_file``.
     """
     split = lines.withColumn("_fields", split_fields(F.col(col), sep))
     kept = [c for c in lines.columns if c != col]
@@ -81,14 +83,54 @@ def route_by_arity(
         tables[width] = rows.select(
             *kept, *[trim_control(F.get(F.col("_fields"), i)).alias(n) for i, n in enumerate(names)]
         )
-    return tables
+    rest = split.withColumn("fields", F.size("_fields")).filter(~F.col("fields").isin(*layouts))
+    return tables, rest.drop("_fields")
 
 
 def read_delimited(
     spark: SparkSession, path: str, columns: Sequence[str], sep: str = ","
-) -> DataFrame:
-    """Rows of exactly ``len(columns)`` fields from the files under ``path``,
-    as trimmed text columns (with ``file``); blank lines and rows of another
-    width are left out."""
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of exactly ``len(columns)`` fields from the files under ``path``, as
+    trimmed text columns (with ``file``), and the lines of another width. Blank
+    lines are neither."""
     lines = read_lines(spark, path).filter(~is_blank(F.col("line")))
-    return route_by_arity(lines, {len(columns): list(columns)}, sep=sep)[len(columns)]
+    tables, rest = route_by_arity(lines, {len(columns): list(columns)}, sep=sep)
+    return tables[len(columns)], rest
+
+
+def route_by_file(
+    spark: SparkSession,
+    path: str,
+    layouts: Mapping[str, StructType],
+    header: str,
+    sep: str = ",",
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Typed tables from one folder of mixed text files, and the lines of a wrong width.
+
+    A line belongs to the table of ``layouts`` whose name starts the name of its file,
+    or of the file's folder if a table has many files. Lines that start with
+    ``header`` and blank ones are dropped. A line has one field more than separators,
+    quotes or not. If that isn't its table's width, a field held a separator or is
+    missing and no column can be trusted: the line is a reject, as (table_name, fields,
+    line), never a row. So is a line of a file of no table, with a null name.
+
+    Fields are trimmed, and null where they are empty, the word NULL in any case, or
+    not of their column's type. Repeated lines stay.
+    """
+    names = "|".join(re.escape(n) for n in sorted(layouts, key=len, reverse=True))
+    table = F.regexp_extract(F.col("_metadata.file_path"), f"/({names})[^/]*(?:/[^/]*)?$", 1)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = lines.select(
+        F.nullif(table, F.lit("")).alias("table_name"),
+        (F.regexp_count("value", F.lit(re.escape(sep))) + 1).alias("fields"),
+        F.col("value").alias("line"),
+    ).filter(~is_blank("line") & ~F.col("line").startswith(header))
+    tables, fits = {}, F.lit(False)
+    for name, schema in layouts.items():
+        own = (F.col("table_name") == name) & (F.col("fields") == len(schema))
+        split = lines.filter(own).select(F.split("line", re.escape(sep), -1).alias("f"))
+        tables[name] = split.select(
+            *[missing_to_null(F.get("f", F.lit(i))).try_cast(c.dataType).alias(c.name) for i, c in enumerate(schema)]
+        )
+        fits = fits | own
+    return tables, lines.filter(~F.coalesce(fits, F.lit(False)))

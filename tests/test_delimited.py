@@ -52,7 +52,10 @@ def test_drop_headers_removes_blanks_and_headers_anywhere(spark):
 
 def test_route_by_arity_sends_each_width_to_its_table(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(LINES)], "n int, line string")
-    routed = route_by_arity(df, {3: ["id", "name", "country"], 5: ["a", "b", "c", "d", "e"]})
+    routed, rest = route_by_arity(df, {3: ["id", "name", "country"], 5: ["a", "b", "c", "d", "e"]})
+    assert sorted(map(tuple, rest.collect())) == [
+        (i, s, len(python_split(s))) for i, s in enumerate(LINES) if len(python_split(s)) not in (3, 5)
+    ]
     for width, table in routed.items():
         got = sorted(tuple(r) for r in table.collect())
         expected = sorted(
@@ -70,7 +73,10 @@ def test_read_delimited_reads_files_with_names(spark, tmp_path):
     folder.mkdir()
     (folder / "a.csv").write_text("\n".join(LINES[:5]) + "\n")
     (folder / "b.csv").write_text("\n".join(LINES[5:]) + "\n")
-    got = sorted(tuple(r) for r in read_delimited(spark, str(folder), ["id", "name", "country"]).collect())
+    rows, rejects = read_delimited(spark, str(folder), ["id", "name", "country"])
+    assert sorted((r.file, r.line, r.fields) for r in rejects.collect()) == [
+        ("a.csv", "2,Bo,,", 2), ("b.csv", ",,", 0), ("b.csv", "4,Cy,US,extra", 4), ("b.csv", "6,Ed,ES,x,y,,", 5)]
+    got = sorted(tuple(r) for r in rows.collect())
     # ",," has no fields once trailing empty ones are dropped.
     assert got == [("a.csv", "1", "Ana", "FR"), ("a.csv", "id_member", "name", "country"),
                    ("b.csv", "3", "", "DE"), ("b.csv", "5", "Di", "IT")]
