@@ -51,6 +51,9 @@ def word_grams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A word is a run of letters in lower case; a space stands on both of its sides.
     """
     words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not words.isascii() and not words.replace(" ", "").isalpha():
+        # Fractions and the like count as word characters.
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
     if not words:
         return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -73,7 +76,7 @@ class LanguageModel:
             return {"lang": UNKNOWN, "share": 0.0, "spans": []}
         scores = np.stack([np.add.reduceat(own[grams], starts) for own in self.grams], axis=1) - self.scripts[scripts]
         path = best_path(scores, SWITCH_PENALTY)
-        letters = np.diff(starts, append=len(grams)) - 1
+        letters = np.diff(starts, append=len(grams) + 1) - 1
         by_lang = np.bincount(path, letters, minlength=len(self.langs))
         edges = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
         spans = [{"words": b - a, "lang": self.langs[path[a]]} for a, b in zip(edges, edges[1:], strict=False)]
@@ -105,17 +108,18 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from the rows of ``docs`` with a language, a bounded sample by hash of each language.
+    """Learn from the rows of ``docs`` with a language, a bounded sample by hash of each language's distinct texts.
 
     Rows with a null text or language are ignored. Without any, every text is unknown.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     labelled = labelled.filter("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
     share = F.least(F.lit(1.0), F.lit(float(EXAMPLES)) / F.col("n")) * F.lit(float(1 << 30))
     sampled = labelled.join(F.broadcast(counts), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
     found = (
         sampled.select("lang", "text")
+        .distinct()
         .repartition("lang")
         .mapInArrow(lambda batches: record_batches(_count(batches), _COUNTS, size=8), "lang string, grams binary, scripts binary")
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -261,19 +262,19 @@ def proximity_matches(
     """Places where all the words of an item lie within ``within`` words of a document, in any order.
 
     Returns item_id, doc_id, start and end (exclusive) of every range that starts
-    with one of the words and is the shortest to hold all of them. ``items`` are
-    search terms typed by people; they are sent to every task and must stay below
-    32 MB of text.
+    with one of the words and is the shortest to hold all of them. As with phrases,
+    items are sent to the tasks in groups of bounded size, one pass over the index for each.
     """
     asked = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).distinct()
-    if (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > QUERY_BYTES:
-        raise ValueError("too much search text for one call; search for parts of it")
-    terms = [(r["id"], np.unique(hash_words(split_words(r["text"], LETTERS_AND_DIGITS)))) for r in asked.collect()]
-    sent = index.sparkSession.sparkContext.broadcast([(i, t) for i, t in terms if len(t)])
-    return index.mapInArrow(
-        lambda batches: record_batches(_near(batches, sent.value, within), _NEAR),
-        "item_id string, doc_id long, start long, end long",
-    )
+    passes = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES + 1
+    found = []
+    for k in range(passes):
+        own = asked.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toLocalIterator()
+        terms = [(r["id"], np.unique(hash_words(split_words(r["text"], LETTERS_AND_DIGITS)))) for r in own]
+        sent = index.sparkSession.sparkContext.broadcast([(i, t) for i, t in terms if len(t)])
+        near = lambda batches, sent=sent: record_batches(_near(batches, sent.value, within), _NEAR)
+        found.append(index.mapInArrow(near, "item_id string, doc_id long, start long, end long"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def _near(batches: Iterator[pa.RecordBatch], asked: list[tuple], within: int) -> Iterator[tuple]:

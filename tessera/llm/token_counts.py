@@ -77,11 +77,21 @@ def _frequent(parts: DataFrame) -> DataFrame:
 
 
 def _parts(text: str | None, tokenizer: str) -> list[str]:
-    """The pre-tokens of a text; the first is marked by a zero, as no space precedes it."""
+    """The pre-tokens of a text without the space before them.
+
+    The first has none and is marked by a zero. One that starts with a zero itself keeps its space.
+    """
     first, others = part_encoder(tokenizer).parts(text or "")
+    if text and "\0" in text:
+        others = [" " + p if p[:1] == "\0" else p for p in others]
     return ["\0" + first, *others] if first else others
 
 
+def _written(part: str) -> str:
+    """A pre-token as it stands in the text."""
+    return part[1:] if part[:1] == "\0" else part if part[:2] == " \0" else " " + part
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple]:
     counts: Counter[str] = Counter()
     for (text,) in rows(batches, "text"):
@@ -102,7 +112,7 @@ def _sizes(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple]
     encoder = part_encoder(tokenizer)
     for batch in batches:
         parts, times = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        ids = encoder.encode_parts([p[1:] if p[:1] == "\0" else " " + p for p in parts])
+        ids = encoder.encode_parts(list(map(_written, parts)))
         yield from zip(parts, times, (len(i) // 4 for i in ids), strict=True)
 
 

@@ -71,6 +71,19 @@ def test_texts_without_letters_are_unknown(spark, model):
     assert empty.label("moro")["lang"] == "und"
 
 
+def test_single_letters_and_numerals(model):
+    assert [model.label(t)["share"] for t in ("a", "I", "moro a", "½ moro ²")] == [1.0] * 4
+    assert {model.label(t)["lang"] for t in ("½", "²", "Ⅷ½ ①", "½ 12")} == {"und"}
+    assert model.label("taka½moro") == model.label("taka moro")
+
+
+def test_a_language_with_many_copies_is_learned(spark):
+    copies = [(f"taka moro lipa {i}", "aa") for i in range(50)] * 1000
+    others = [(f"schwen plent drisch {i}", "bb") for i in range(3000)]
+    model = languages.train(spark.createDataFrame(copies + others, "text string, lang string"))
+    assert model.langs == ["aa", "bb"] and model.label("lipa taka")["lang"] == "aa"
+
+
 def test_best_path_matches_all_paths():
     rng = np.random.default_rng(6)
     for _ in range(200):

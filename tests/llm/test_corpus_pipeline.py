@@ -2,8 +2,47 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int"
+
+
+def write_tables(spark, folder, documents, labels=(), benchmark=()):
+    for name, rows, schema in (
+        ("documents", documents, DOCUMENTS),
+        ("labels", labels, "doc_id long, quality int, toxic int"),
+        ("benchmark", benchmark, "item_id string, text string"),
+    ):
+        spark.createDataFrame(list(rows), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def words(rng, n):
+    return " ".join(rng.choices([f"{a}{b}" for a in ("mo", "ta", "li", "ku", "re") for b in ("ro", "ka", "pa", "ni", "zu")], k=n))
+
+
+@pytest.mark.parametrize("lang", [None, "xx"])
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_text(spark, tmp_path, lang):
+    rng = random.Random(4)
+    item, a, b, c = words(rng, 20), words(rng, 80), words(rng, 80), words(rng, 80)
+    texts = [(None, a), (None, a), (None, a + " end"), (1, b), (2, b), (2, c), (3, f"{words(rng, 9)} {item}"), (3, words(rng, 50)), (4, None), (None, "12")]
+    root = write_tables(spark, tmp_path, [(i, t, lang, None, None) for i, t in texts], benchmark=[("x", item)])
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    kept = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, root).write.parquet(f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
+        kept.append(sorted((r.doc_id or 0, r.text or "") for r in docs.collect()))
+    assert len(kept[0]) == 10 and len(kept[1]) == 8
+    assert [i for i, _ in kept[2]] == [0, 1, 2, 3, 3]
+    assert kept[3] == sorted([(0, kept[2][0][1]), (1, b), (2, c), (3, texts[7][1])])
+
+
+def test_empty_table(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).count() == 0
+
 
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(12)

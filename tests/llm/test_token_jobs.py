@@ -83,8 +83,9 @@ def test_closest_set_matches_all_sets():
 def test_token_counts(spark, texts, monkeypatch, frequent):
     monkeypatch.setattr(token_counts, "FREQUENT", frequent)
     monkeypatch.setattr(token_counts, "COUNTED_AT_ONCE", 50)
-    found = count_tokens(table(spark, texts | {-1: "\0the"}), tokenizer_path(BYTES)).collect()
-    expected = {(i, len(library(BYTES, t, 2)) - 1) for i, t in (texts | {-1: "\0the"}).items()}
+    texts = texts | {-1: "\0the", -2: "a \0b", -3: "\0b \0b  \0b b \0", -4: " \0b"}
+    found = count_tokens(table(spark, texts), tokenizer_path(BYTES)).collect()
+    expected = {(i, len((t or "").encode()), len(library(BYTES, t, 2)) - 1) for i, t in texts.items()}
     assert len(found) == len(expected)
     assert {tuple(r) for r in found} == expected
 
