@@ -4,11 +4,16 @@ Toxic documents, documents without a main language, near copies and documents th
 repeat benchmark items are removed in turn, and the rest is packed into training
 sequences. Each stage works on all that its predecessor kept, read back from a table
 in the shared work folder, so that a lost executor never costs more than one stage.
+
+Every stage judges rows, not ids: of rows that share an id, or have none, each stays or
+goes by its own text. Null texts have no letters and go with the languages. An empty
+table, and one without labels, languages or benchmark items, passes through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import jobs, languages, phrase_index, toxicity
 from tessera.llm.near_duplicates import near_duplicates
@@ -16,6 +21,11 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import table_path
 
 
+def _row() -> Column:
+    """A key of a row of a stored table that doesn't depend on its content or on Spark's partitions."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, learned from all labels."""
     detector = toxicity.train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -23,23 +33,36 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, half of them or more in one language."""
+    """Documents with letters, half of them or more in one language.
+
+    Where no document names its language, none can be learned and all documents with letters stay.
+    """
     model = languages.train(docs)
+    if not model.langs:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(languages.label(model, "text")["share"] >= 0.5)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all others."""
-    copies = near_duplicates(docs, shingle_words=5, percent=80).filter("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id, and all others."""
+    keyed = docs.withColumn("row", _row())
+    groups = near_duplicates(keyed, id_col="row", shingle_words=5, percent=80).select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    # Only groups of several rows have anything to remove.
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1")
+    members = groups.join(several, "component_id").join(keyed.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = members.join(first, "component_id").filter("row <> first.row").select("row")
+    return keyed.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with less than one word in twenty inside a passage of a benchmark item."""
-    index = phrase_index.build_index(docs)
+    keyed = docs.withColumn("row", _row())
+    index = phrase_index.build_index(keyed, id_col="row")
     matches = phrase_index.phrase_matches(index, spark.read.parquet(table_path(sf_dir, "benchmark")), window=13)
-    contaminated = jobs.contamination(matches).filter("contaminated").select("doc_id").distinct()
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    contaminated = jobs.contamination(matches).filter("contaminated").select(F.col("doc_id").alias("row"))
+    return keyed.join(contaminated, "row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
