@@ -44,7 +44,7 @@ from tessera.plans.common import (
 from tessera.schemas import VIEWING_FACT
 from tessera.session import new_work_dir
 from tessera.sources import tables
-from tessera.sources.sinks import saved_table, write_tsv
+from tessera.sources.sinks import saved_table, write_lines, write_tsv
 
 # ---------------------------------------------------------------------------
 # Clean tables
@@ -222,6 +222,21 @@ def cost_per_hour_summary(ranked: DataFrame) -> DataFrame:
     )
 
 
+def films_left_out(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFrame:
+    """One row: films of the catalogue, and how many can't be ranked by cost, by the first reason that holds."""
+    films = current_titles(title_dim).filter(is_film(F.col("content_type")))
+    seen = films.join(title_totals(viewing_fact, nonzero=True), "title_id", "left")
+    unnamed = F.coalesce(trim_control("title"), F.lit("")) == ""
+    unwatched = F.coalesce("total", F.lit(0.0)) <= 0
+    free = production_cost(F.col("title_id"), F.col("minutes")) <= 0
+    return seen.agg(
+        F.count("*").alias("films"),
+        F.count_if(unnamed).alias("unnamed"),
+        F.count_if(~unnamed & unwatched).alias("unwatched"),
+        F.count_if(~unnamed & ~unwatched & free).alias("free"),
+    )
+
+
 def films_by_star_band(viewing_fact: DataFrame, title_dim: DataFrame) -> DataFrame:
     """Number of watched films per star band, before any top-n limit."""
     films = film_costs_per_hour(viewing_fact, title_dim)
@@ -485,13 +500,26 @@ def _vf(spark: SparkSession, root: str) -> DataFrame:
     return tables.viewing_fact(spark, root)
 
 
-def _ranked_lines(ranked: DataFrame, name: str) -> DataFrame:
+def _ranked_lines(ranked: DataFrame, name: str, summarise=None) -> DataFrame:
     saved = saved_table(ranked, name)
     path = new_work_dir(saved.sparkSession, f"{name}-lines")
     write_tsv(saved, path, ["rank"], [c for c in saved.columns if c != "rank"], order=[F.col("rank")])
+    if summarise:
+        _write_summary(summarise(saved), path)
     return saved
 
 
+def _write_summary(summary: DataFrame, path: str) -> None:
+    """A one-row summary as name TAB value lines, in the folder ``summary`` of a result folder."""
+    lines = [F.concat_ws("\t", F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in summary.columns]
+    write_lines(summary.select(F.explode(F.array(*lines)).alias("line")), f"{path}/summary")
+
+
+def _merged(merge, versions: DataFrame, current: str | None) -> DataFrame:
+    """The versions merged into the table of an earlier run, if there is one."""
+    return merge(versions, current=versions.sparkSession.read.schema(versions.schema).parquet(current) if current else None)
+
+
 def run_load_viewings(spark, root):
     """The clean fact table, written to a new folder."""
     return saved_table(load_viewings(_vf(spark, root)), "viewings")
@@ -502,14 +530,17 @@ def run_viewing_quarantine(spark, root):
     return saved_table(viewing_quarantine(_vf(spark, root)), "viewing-quarantine")
 
 
-def run_title_dim_current(spark, root):
-    """The current catalogue, written as a table to a new folder."""
-    return saved_table(title_dim_current(tables.title_dim(spark, root)), "titles")
+def run_title_dim_current(spark, root, current=None):
+    """The current catalogue, written as a table to a new folder.
+
+    ``current`` is the folder of an earlier run's table, into which new versions are merged.
+    """
+    return saved_table(_merged(title_dim_current, tables.title_dim(spark, root), current), "titles")
 
 
-def run_member_dim_current(spark, root):
-    """The current member table, written to a new folder."""
-    return saved_table(member_dim_current(tables.member_dim(spark, root)), "members")
+def run_member_dim_current(spark, root, current=None):
+    """The current member table, written to a new folder; ``current`` is as for titles."""
+    return saved_table(_merged(member_dim_current, tables.member_dim(spark, root), current), "members")
 
 
 def run_first_viewing_per_member_title(spark, root):
@@ -548,8 +579,9 @@ def run_film_cost_estimates(spark, root):
 
 
 def run_cost_per_hour_films(spark, root):
-    """The ranking, also written as tab-separated lines to a new folder."""
-    return _ranked_lines(cost_per_hour_films(_vf(spark, root), tables.title_dim(spark, root)), "cost-per-hour")
+    """The ranking, also written as tab-separated lines to a new folder, with its summary."""
+    ranked = cost_per_hour_films(_vf(spark, root), tables.title_dim(spark, root))
+    return _ranked_lines(ranked, "cost-per-hour", cost_per_hour_summary)
 
 
 def run_cost_per_hour_summary(spark, root):
@@ -561,15 +593,15 @@ def run_films_by_star_band(spark, root):
 
 
 def run_completion_rate_by_genre_country(spark, root):
-    """The rates, also written as tab-separated lines to a new folder, highest rate first."""
-    rates = completion_rate_by_genre_country(
-        _vf(spark, root), tables.title_dim(spark, root), tables.member_dim(spark, root)
-    )
-    saved = saved_table(rates, "completion-rates")
+    """The rates, also written as tab-separated lines to a new folder, highest rate first, with their coverage."""
+    dims = tables.title_dim(spark, root), tables.member_dim(spark, root)
+    groups = saved_table(completion_groups(_vf(spark, root), *dims), "completion-groups")
+    saved = saved_table(rates_of_groups(groups), "completion-rates")
     order = [F.desc("rate"), F.col("genre"), F.col("country")]
     keys = ["genre", "country"]
     path = new_work_dir(spark, "completion-rate-lines")
     write_tsv(saved, path, keys, [c for c in saved.columns if c not in keys], key_sep="#", order=order)
+    _write_summary(coverage_of_groups(groups, *dims), path)
     return saved
 
 

@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class BatchTable:
-    """Rows appended per micro-batch, read back as one table with ``batch_id``."""
+    """Rows of ``schema`` appended per micro-batch, read back as one table with ``batch_id``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: str):
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of every completed batch, with their ``batch_id``."""
+        """The rows of every completed batch, with their ``batch_id``; none before the first."""
         root = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
-        found = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(root)
+        found = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(root) or []
         complete = sorted(status.getPath().getParent().toString() for status in found)
+        if not complete:
+            return spark.createDataFrame([], f"{self.schema}, batch_id int")
         # The attempts of a batch hold the same rows; the first by name is read.
         by_batch = {path.rpartition("/")[0]: path for path in reversed(complete)}
         return spark.read.option("basePath", self.path).parquet(*sorted(by_batch.values())).drop("attempt")

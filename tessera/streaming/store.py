@@ -28,6 +28,9 @@ def store_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
     return spark.readStream.schema(STORE_LINES).options(**options).parquet(source)
 
 
+_FIRSTS = "fields array<string>, first struct<file: string, line_no: long>"
+
+
 def start_store_rejects(
     stream: DataFrame, path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -48,7 +51,7 @@ def start_store_records(
 ) -> StreamingQuery:
     good = classify_store_lines(stream).filter(F.col("kind") == "good")
     first = good.groupBy("fields").agg(F.min(F.struct("file", "line_no")).alias("first"))
-    sink = BatchTable(table)
+    sink = BatchTable(table, _FIRSTS)
     return (
         first.writeStream.outputMode("update")
         .foreachBatch(sink.write)
@@ -60,7 +63,7 @@ def start_store_records(
 
 def read_store_records(spark: SparkSession, table: str) -> DataFrame:
     """The typed sales table: per distinct record its smallest (file, line_no)."""
-    versions = BatchTable(table).read(spark)
+    versions = BatchTable(table, _FIRSTS).read(spark)
     latest = versions.groupBy("fields").agg(F.max_by("first", "batch_id").alias("first"))
     kept = latest.select(
         F.col("first.file").alias("file"), F.col("first.line_no").alias("line_no"), "fields"

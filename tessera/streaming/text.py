@@ -17,6 +17,9 @@ from tessera.schemas import TEXT_LINES
 from tessera.streaming.sinks import BatchTable
 from tessera.streaming.viewing import AVAILABLE_NOW
 
+# What a micro-batch stores.
+_COUNTS = "word string, count long"
+
 
 def text_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Reader options (``maxFilesPerTrigger``, ``recursiveFileLookup``, ...) pass through."""
@@ -33,7 +36,7 @@ def start_word_count(
 ) -> StreamingQuery:
     """Keep cleaned word counts (words of at least ``min_length`` letters)."""
     counts = cleaned_words(stream, col, min_length).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    sink = BatchTable(table)
+    sink = BatchTable(table, _COUNTS)
     return (
         counts.writeStream.outputMode("update")
         .foreachBatch(sink.write)
@@ -45,6 +48,6 @@ def start_word_count(
 
 def read_word_count(spark: SparkSession, table: str, min_count: int = 10) -> DataFrame:
     """The current counts: per word the latest recorded one, at least ``min_count``."""
-    updates = BatchTable(table).read(spark)
+    updates = BatchTable(table, _COUNTS).read(spark)
     latest = updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
     return latest.filter(F.col("count") >= min_count)

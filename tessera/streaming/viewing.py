@@ -26,6 +26,11 @@ from tessera.plans.common import finite_or_null, members_with_country, titles_wi
 from tessera.schemas import VIEWING_FACT
 from tessera.streaming.sinks import BatchTable
 
+# What the jobs store of each micro-batch.
+_CLEAN = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in VIEWING_FACT)
+_HOURS = "title_id long, viewings long, seconds double"
+_COMPLETIONS = "genre string, country string, completed long, total long"
+
 VIEWING_COLUMNS = [c for c in VIEWING_FACT.fieldNames() if c not in ("viewing_id", "ingested_at")]
 
 
@@ -81,19 +86,19 @@ def start_viewing_dedup(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append each viewing once, with the values of its first delivery."""
-    sink = BatchTable(table)
+    sink = BatchTable(table, _CLEAN)
     return _start(first_delivery_updates(stream, VIEWING_COLUMNS), sink.write, checkpoint, trigger)
 
 
 def read_clean_viewings(spark: SparkSession, table: str) -> DataFrame:
-    return BatchTable(table).read(spark).drop("batch_id").select(*VIEWING_FACT.fieldNames())
+    return BatchTable(table, _CLEAN).read(spark).drop("batch_id").select(*VIEWING_FACT.fieldNames())
 
 
 def start_hours_per_title(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep per-title viewing counts and hours, counting each viewing once."""
-    sink = BatchTable(table)
+    sink = BatchTable(table, _HOURS)
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         delta = fresh.filter(F.col("title_id").isNotNull()).groupBy("title_id").agg(
@@ -106,7 +111,7 @@ def start_hours_per_title(
 
 
 def read_hours_per_title(spark: SparkSession, table: str) -> DataFrame:
-    deltas = BatchTable(table).read(spark)
+    deltas = BatchTable(table, _HOURS).read(spark)
     return deltas.groupBy("title_id").agg(
         F.sum("viewings").alias("viewings"), (F.sum("seconds") / 3600.0).alias("hours")
     )
@@ -122,7 +127,7 @@ def start_completion_by_genre_country(
 ) -> StreamingQuery:
     """Keep completed and total viewings per (genre, country) against the
     current title and member tables, read once and held fixed for the run."""
-    sink = BatchTable(table)
+    sink = BatchTable(table, _COMPLETIONS)
     genres = titles_with_genre(title_dim).persist()
     countries = members_with_country(member_dim).persist()
 
@@ -139,7 +144,7 @@ def start_completion_by_genre_country(
 
 
 def read_completion_by_genre_country(spark: SparkSession, table: str) -> DataFrame:
-    deltas = BatchTable(table).read(spark)
+    deltas = BatchTable(table, _COMPLETIONS).read(spark)
     g = deltas.groupBy("genre", "country").agg(
         F.sum("completed").alias("completed"), F.sum("total").alias("total")
     )

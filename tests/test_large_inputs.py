@@ -18,7 +18,7 @@ def test_retail_lines_of_any_length(spark):
 
 
 def test_replay_after_an_interrupted_batch(spark, tmp_path):
-    table = BatchTable(str(tmp_path / "t"))
+    table = BatchTable(str(tmp_path / "t"), "id long")
     table.write(spark.range(5), 0)
     # What a crash leaves behind: part of the rows and no success file.
     spark.range(3).write.parquet(f"{table.path}/batch_id=1/attempt=a0")

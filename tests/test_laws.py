@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import approx, sales, text, tpch, viewing
+from tessera.plans.common import finite
 from tessera.sources import tables
 from tessera.sources.store import classify_store_lines
 from tests.conftest import data_root
@@ -69,8 +70,9 @@ def test_viewing_laws(spark, root):
     distinct_ids = vf.select("viewing_id").distinct().count()
     assert viewing.run_load_viewings(spark, path).count() == distinct_ids
     quarantined = viewing.run_viewing_quarantine(spark, path).count()
-    usable = viewing.title_totals(vf).count()
-    assert quarantined <= distinct_ids and usable >= 0
+    seconds = F.col("seconds")
+    usable = viewing.load_viewings(vf).filter(F.col("title_id").isNotNull() & finite(seconds) & (seconds != 0))
+    assert quarantined + usable.count() == distinct_ids
     rates = viewing.run_completion_rate_by_genre_country(spark, path)
     assert rates.filter((F.col("completed") > F.col("total")) | (F.col("rate") > 100)).count() == 0
     every = viewing.run_completion_rate_every_viewing(spark, path)

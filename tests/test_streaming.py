@@ -3,6 +3,8 @@
 import datetime as dt
 import uuid
 
+from tessera.streaming import store as store_stream
+from tessera.streaming import text as text_stream
 from tessera.streaming import viewing as viewing_stream
 from tests import builders as B
 
@@ -64,3 +66,15 @@ def test_dedup_keeps_first_delivery_across_restarts(spark, tmp_path):
         viewing_stream.start_viewing_dedup(stream, table, ck).awaitTermination()
     got = sorted((r.viewing_id, r.seconds) for r in viewing_stream.read_clean_viewings(spark, table).collect())
     assert got == [(1, 10.0), (2, 20.0), (3, 30.0)]
+
+
+def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
+    missing = str(tmp_path / "none")
+    for read in (
+        viewing_stream.read_clean_viewings,
+        viewing_stream.read_hours_per_title,
+        viewing_stream.read_completion_by_genre_country,
+        text_stream.read_word_count,
+        store_stream.read_store_records,
+    ):
+        assert read(spark, missing).count() == 0

@@ -65,13 +65,37 @@ def test_versions_merge_into_the_current_table(spark):
     assert merged == {1: "new", 2: "Title 2", 3: "Title 2"}
 
 
+def test_runs_merge_into_an_earlier_table(spark, tmp_path):
+    root = data_root("sf0.001")
+    whole = viewing.run_title_dim_current(spark, root).collect()
+    later = max(r.updated_at for r in whole).replace(year=2030)
+    earlier = B.titles(spark, [{"title_id": whole[0].title_id, "title": "newer", "updated_at": later}, {"title_id": -5}])
+    earlier.write.parquet(str(tmp_path / "earlier"))
+    merged = {r.title_id: r for r in viewing.title_dim_current(B.titles(spark, []), current=earlier).collect()}
+    merged = {r.title_id: r for r in whole} | merged
+    found = viewing.run_title_dim_current(spark, root, current=str(tmp_path / "earlier")).collect()
+    assert sorted(found, key=lambda r: r.title_id) == [merged[k] for k in sorted(merged)]
+
+
+def test_rankings_are_written_with_their_summaries(spark, written, tmp_path):
+    root = data_root("sf0.001")
+    films = viewing.run_cost_per_hour_films(spark, root).count()
+    groups = viewing.run_completion_rate_by_genre_country(spark, root).count()
+    for name, line in (("cost-per-hour-lines", f"films\t{films}"), ("completion-rate-lines", f"groups\t{groups}")):
+        assert line in [r.value for r in spark.read.text(str(tmp_path / name / "summary")).collect()]
+
+
 def test_cost_report_of_one_film_and_of_none(spark):
-    films = B.titles(spark, [{"title_id": 50, "title": "Un film", "minutes": 100}])
-    ranked = viewing.cost_per_hour_films(B.viewings(spark, [{"title_id": 50, "seconds": 7200.0}]), films)
-    for frame, films_seen in ((ranked, 1), (ranked.limit(0), 0)):
-        report = reports.cost_per_hour_report(frame, viewing.cost_per_hour_summary(frame)).orderBy("position").collect()
+    films = B.titles(spark, [{"title_id": 50, "title": "Un film"}, {"title_id": 51, "title": " "}, {"title_id": 52}, {"content_type": "Série"}])
+    seen = B.viewings(spark, [{"title_id": 50, "seconds": 7200.0}])
+    for viewings, ranked_films in ((seen, 1), (seen.limit(0), 0)):
+        ranked = viewing.cost_per_hour_films(viewings, films)
+        left_out = None if ranked_films else viewing.films_left_out(viewings, films)
+        report = reports.cost_per_hour_report(ranked, viewing.cost_per_hour_summary(ranked), left_out)
+        report = report.orderBy("position").collect()
         assert [r.position for r in report] == list(range(1, len(report) + 1))
-        text_of = "\n".join(r.line for r in report)
-        assert ('1\t50\t"Un film"\t2.0h' in text_of) == bool(films_seen)
-        assert ("Films analysés:\t1 films" in text_of) == bool(films_seen)
-        assert ("0 film avec" in text_of) != bool(films_seen)
+        lines = [r.line for r in report]
+        assert any(line.startswith('1\t50\t"Un film"\t2.0h') for line in lines) == bool(ranked_films)
+        assert ("Films analysés:\t1 films" in lines) == bool(ranked_films)
+        expected = ["Films au catalogue:\t3", "Sans nom:\t1", "Sans heures vues:\t2", "Sans coût:\t0"]
+        assert (lines[-4:] == expected) != bool(ranked_films)
