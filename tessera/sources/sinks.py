@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
@@ -64,3 +64,9 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a typed table as Parquet."""
     df.write.mode(mode).parquet(path)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
