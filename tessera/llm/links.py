@@ -1,0 +1,157 @@
+"""Which candidates of a similarity search are similar, told from their full texts.
+
+Candidates come in buckets: rows (key, id, n) of texts that share a key, n being the
+size of a text's shingle set. A bucket of many texts doesn't start with all its pairs.
+Each member meets one other, links join members up, and only what is still apart is
+compared further.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.words import record_batches, rows, shingle_set
+
+# Shingles of one block of a cluster: what a task holds in memory, twice at most.
+BLOCK_SHINGLES = 2_000_000
+
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that hold sets of different components, with the bucket's
+    size, its first member of the smallest component and its last of the largest."""
+    labelled = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "n", F.coalesce("component", "id").alias("component")
+    )
+    member = F.struct("component", "id", "n")
+    ends = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("held"))
+    return labelled.join(ends.filter("low.component < high.component"), "key")
+
+
+def close(n: str, m: str, percent: int):
+    """Whether sets of these sizes can be linked."""
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+
+def meetings(members: DataFrame, percent: int) -> DataFrame:
+    """For each set one of another component, out of those that it shares most signatures with."""
+    other = F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low"))
+    met = members.withColumn("other", other).filter(close("n", "other.n", percent))
+    shared = met.groupBy("id", "other.id").agg(F.count("*").alias("shared")).toDF("a", "b", "shared")
+    return shared.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+
+
+def linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.mapInArrow(
+        lambda batches: record_batches(_compare_pairs(batches, shingle_words, percent), _LINKS), "a long, b long"
+    )
+
+
+def _compare_pairs(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[tuple]:
+    for a, text_a, b, text_b in rows(batches, "a", "text_a", "b", "text_b"):
+        one, other = shingle_set(text_a, shingle_words), shingle_set(text_b, shingle_words)
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        if 100 * shared >= percent * (len(one) + len(other) - shared) > 0:
+            yield a, b
+
+
+def members_of(components: DataFrame, texts: DataFrame) -> DataFrame:
+    """(cluster, id, n) for each text in a component, its smallest one included."""
+    sizes = texts.select("id", "n").distinct()
+    members = sizes.join(components.withColumnRenamed("node", "id"), "id", "left")
+    return members.select(F.coalesce("component", "id").alias("cluster"), "id", "n")
+
+
+def links_in_clusters(
+    texts: DataFrame, members: DataFrame, shingle_words: int, percent: int, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Links (a, b) that join up exactly the similar texts of each cluster.
+
+    ``members`` has a row (cluster, id, n) for each text of a cluster, n being its shingles.
+    A cluster is cut into blocks of bounded size and each pair of blocks is one piece of
+    work, so that neither a task nor a shuffle meets a whole hot cluster.
+    """
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    members = members.join(blocks, "cluster").select(
+        "id", "cluster", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")
+    )
+    # Every pair of blocks, a block with itself included, meets once.
+    paired = (
+        texts.join(members, "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "text")
+    )
+    work = ["cluster", "low", "high"]
+    return (
+        paired.repartition(*work)
+        .sortWithinPartitions(*work)
+        .mapInArrow(
+            lambda batches: record_batches(_compare_blocks(batches, shingle_words, percent), _LINKS), "a long, b long"
+        )
+    )
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[tuple]:
+    for _, group in groupby(rows(batches, "cluster", "low", "high", "id", "text"), key=lambda r: r[:3]):
+        ids, sets = [], []
+        for *_, doc_id, text in group:
+            ids.append(doc_id)
+            sets.append(shingle_set(text, shingle_words))
+        labels = linked_groups(sets, percent)
+        firsts: dict[int, int] = {}
+        for doc_id, label in zip(ids, labels.tolist(), strict=True):
+            if label in firsts:
+                yield doc_id, firsts[label]
+            else:
+                firsts[label] = doc_id
+
+
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A label for each set, equal where links of similar sets join them up.
+
+    Shared elements are counted on packed bits for elements that many sets hold
+    and through the lists of holders for the others, which keeps both small.
+    """
+    n = len(sets)
+    labels = np.arange(n)
+    sizes = np.array([len(s) for s in sets])
+    holder = np.repeat(labels, sizes)
+    _, element, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held >= max(2, n // 16)
+    at = common[element]
+    bits = np.zeros((n, -(-max(1, common.sum()) // 64) * 64), bool)
+    bits[holder[at], (np.cumsum(common) - 1)[element[at]]] = True
+    packed = np.packbits(bits, axis=1).view(np.uint64)
+    rare = np.flatnonzero(~at & (held[element] > 1))
+    holders = holder[rare[np.argsort(element[rare], kind="stable")]]
+    held = np.where(common | (held < 2), 0, held)
+    start = np.cumsum(held) - held
+    own = np.split(element[rare], np.searchsorted(holder[rare], np.arange(1, n)))
+    for i in range(n - 1):
+        others = i + 1 + np.flatnonzero(labels[i + 1 :] != labels[i])
+        if not len(others):
+            continue
+        shared = np.bitwise_count(packed[others] & packed[i]).sum(axis=1, dtype=np.int64)
+        if len(own[i]):
+            lengths = held[own[i]]
+            places = np.repeat(start[own[i]] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            shared += np.bincount(holders[places], minlength=n)[others]
+        union = sizes[i] + sizes[others] - shared
+        linked = others[(100 * shared >= percent * union) & (shared > 0)]
+        if len(linked):
+            labels[np.isin(labels, labels[linked])] = labels[i]
+    return labels

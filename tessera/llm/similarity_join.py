@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components
-from tessera.llm.near_duplicates import BLOCK_SHINGLES, _verified_links
+from tessera.llm.links import apart, close, linked, links_in_clusters, meetings, members_of, saved
 from tessera.llm.words import mix, record_batches, rows, shingle_set
 from tessera.session import new_work_dir
 
@@ -55,7 +55,6 @@ MEETINGS = 2
 SMALL_BUCKET = 8
 
 _SIGNED = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int32()), ("set_key", pa.int64())])
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def similar_documents(
@@ -82,26 +81,25 @@ def similar_documents(
     )
     bucket = Window.partitionBy("key")
     signed = signed.withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
-    signed = _saved(signed.filter("set_key is not null or low < high").drop("low", "high"), f"{folder}/signed")
+    signed = saved(signed.filter("set_key is not null or low < high").drop("low", "high"), f"{folder}/signed")
 
     sizes = signed.filter("set_key is not null").select("id", "n", "set_key")
     members = signed.filter("set_key is null").drop("set_key")
     firsts = sizes.filter("n > 0").groupBy("set_key", "n").agg(F.min("id").alias("b"), F.count("*").alias("copies"))
     links = sizes.join(firsts.filter("copies > 1"), ["set_key", "n"]).select(F.col("id").alias("a"), "b").filter("a <> b")
-    texts = _saved(texts.join(members.select("id").distinct(), "id", "left_semi"), f"{folder}/texts")
+    texts = saved(texts.join(members.select("id").distinct(), "id", "left_semi"), f"{folder}/texts")
 
     for meeting in range(MEETINGS + 1):
         components = connected_components(links)
-        members = _saved(_apart(members, components), f"{folder}/apart-{meeting}")
+        members = saved(apart(members, components), f"{folder}/apart-{meeting}")
         if meeting < MEETINGS:
-            found = _linked(texts, _meetings(members, percent), shingle_words, percent)
+            found = linked(texts, meetings(members, percent), shingle_words, percent)
         else:
-            found = _linked(texts, _pairs(members.filter(f"held <= {SMALL_BUCKET}"), percent), shingle_words, percent)
+            found = linked(texts, _pairs(members.filter(f"held <= {SMALL_BUCKET}"), percent), shingle_words, percent)
             large = members.filter(f"held > {SMALL_BUCKET}")
             families = connected_components(large.select(F.col("id").alias("a"), F.col("low.id").alias("b")))
-            of_size = large.select("id", F.col("n").alias("n_shingles")).distinct()
-            found = found.unionAll(_verified_links(texts, of_size, families, shingle_words, percent, BLOCK_SHINGLES))
-        found = _saved(found, f"{folder}/links-{meeting}")
+            found = found.unionAll(links_in_clusters(texts, members_of(families, large), shingle_words, percent))
+        found = saved(found, f"{folder}/links-{meeting}")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(found)
         members = members.select("key", "id", "n")
     return sizes.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
@@ -109,35 +107,6 @@ def similar_documents(
     )
 
 
-def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the buckets that hold sets of different components, with the bucket's
-    size, its first member of the smallest component and its last of the largest."""
-    labelled = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    member = F.struct("component", "id", "n")
-    ends = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("held"))
-    return labelled.join(ends.filter("low.component < high.component"), "key")
-
-
-def _close(n: str, m: str, percent: int):
-    """Whether sets of these sizes can be linked."""
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-
-def _meetings(members: DataFrame, percent: int) -> DataFrame:
-    """For each set one of another component, out of those that it shares most signatures with."""
-    other = F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low"))
-    met = members.withColumn("other", other).filter(_close("n", "other.n", percent))
-    shared = met.groupBy("id", "other.id").agg(F.count("*").alias("shared")).toDF("a", "b", "shared")
-    return shared.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-
-
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a bucket's sets that are still in different components.
 
@@ -146,27 +115,11 @@ def _pairs(members: DataFrame, percent: int) -> DataFrame:
     """
     one = members.select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
     other = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    met = one.join(other, "key").filter(F.expr("of_a < of_b") & _close("n_a", "n_b", percent))
+    met = one.join(other, "key").filter(F.expr("of_a < of_b") & close("n_a", "n_b", percent))
     shared = met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n_a").alias("n"))
     return shared.filter((F.col("shared") > 1) | (F.col("n") <= _certain(percent))).select("a", "b")
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.mapInArrow(
-        lambda batches: record_batches(_compare(batches, shingle_words, percent), _LINKS), "a long, b long"
-    )
-
-
-def _compare(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[tuple]:
-    for a, text_a, b, text_b in rows(batches, "a", "text_a", "b", "text_b"):
-        one, other = shingle_set(text_a, shingle_words), shingle_set(text_b, shingle_words)
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        if 100 * shared >= percent * (len(one) + len(other) - shared) > 0:
-            yield a, b
-
-
 def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[tuple]:
     """(key, id, size, null) for each signature, and (hash of the id, id, size, hash of the set) for each row."""
     seen: set[int] = set()

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from tessera.llm.near_duplicates import linked_groups, near_duplicates
+from tessera.llm.links import linked_groups
+from tessera.llm.near_duplicates import _clusters, banding, near_duplicates
 from tessera.llm.words import split_words
 
 
@@ -72,3 +73,19 @@ def test_groups_with_rare_and_common_elements():
             if 100 * len(a & b) >= 85 * len(a | b):
                 expected = [expected[j] if x == expected[i] else x for x in expected]
     assert len({*zip(labels.tolist(), expected, strict=True)}) == len(set(labels.tolist())) == len(set(expected))
+
+
+def test_bands_follow_from_the_similarity():
+    assert banding(85) == (32, 8)
+    assert banding(80) == (42, 6)
+    assert all((1 - (p / 100) ** banding(p)[1]) ** banding(p)[0] <= 1e-4 for p in range(10, 100))
+
+
+def test_chains_of_half_similar_texts_are_not_compared_as_one(spark):
+    # Bucket i holds texts i and i + 1, made up for the test: a chain of 200, and a pair of its own.
+    rows = [(1000 + i, i + j, 10, (i, i)) for i in range(200) for j in (0, 1)] + [(5000, i, 10, (300, 300)) for i in (300, 301)]
+    members = spark.createDataFrame(rows, "key long, id long, n long, low struct<component: long, id: long>")
+    whole = {tuple(r) for r in _clusters(members, 10_000).collect()}
+    assert whole == {(0, i, 10) for i in range(201)} | {(300, 300, 10), (300, 301, 10)}
+    cut = {tuple(r) for r in _clusters(members, 1000).collect()}
+    assert cut == {(key, i, 10) for key, i, *_ in rows[:-2]} | {(300, 300, 10), (300, 301, 10)}
