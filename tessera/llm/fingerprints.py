@@ -189,7 +189,9 @@ def similar_fingerprints(
     # Several tables may hold a pair. It counts in the one without similar blocks above its own.
     similar = sum(F.when(_differing(mask) <= flips, 1 << b).otherwise(0).cast("long") for b, mask in enumerate(masks))
     once = similar - F.col("table") < F.col("table").bitwiseAND(-F.col("table"))
-    pairs = asked.join(counted, (F.col("asked_key") == F.col("key")) & near & once)
+    # Spark judges the size of either side by its fingerprints, not by the many keys of each. So it would
+    # send all keys through the driver; merging sorted keys needs little memory anywhere.
+    pairs = asked.join(counted.hint("merge"), (F.col("asked_key") == F.col("key")) & near & once)
     return pairs.groupBy("high", "low").agg(F.sum("copies").alias("n_near"))
 
 

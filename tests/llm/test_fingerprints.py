@@ -90,3 +90,9 @@ def test_copies_with_changed_words_are_found(spark):
     counts = [r["n_near"] for r in near.collect()]
     assert len(counts) == 120 and set(counts) <= {1, 2}
     assert counts.count(2) >= 0.97 * 120
+
+
+def test_search_sends_no_keys_through_the_driver(spark, capsys):
+    few = spark.range(100).selectExpr("id * 7919 as high", "id * 104729 as low")
+    similar_fingerprints(few, few).explain()
+    assert "Broadcast" not in capsys.readouterr().out
