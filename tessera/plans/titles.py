@@ -18,8 +18,10 @@ def titles_with_shared_audience(viewing_fact: DataFrame, part: int = 5) -> DataF
     Pairs are found without comparing all titles, or all titles of a member. Order a
     title's members by how many titles they watch. Two audiences that share enough also
     share one of their first members, where "first" leaves out a fifth of each: those who
-    watch the most, and who would make by far the most pairs. Only pairs that meet there,
-    with audiences of similar size, are counted in full.
+    watch the most, and who would make by far the most pairs. Only audiences of similar
+    size are compared. Members who meet there are counted at once. What else a pair shares
+    is among the members that one of the titles left out, so most pairs can be dropped
+    by their first members alone, and only what was left out is compared for the others.
     """
     audience = viewing_fact.select("title_id", "member_id").dropna().distinct()
     watched = audience.groupBy("member_id").agg(F.count("*").alias("watched"))
@@ -30,19 +32,34 @@ def titles_with_shared_audience(viewing_fact: DataFrame, part: int = 5) -> DataF
     by_watched = audience.groupBy("title_id", "members", "watched").agg(F.count("*").alias("n"))
     so_far = F.sum("n").over(Window.partitionBy("title_id").orderBy("watched"))
     enough = so_far >= F.col("members") - F.ceil(F.col("members") / part) + 1
-    reach = by_watched.withColumn("enough", enough).filter("enough").groupBy("title_id").agg(F.min("watched").alias("reach"))
-    first = audience.join(reach, "title_id").filter("watched <= reach").drop("watched", "reach")
+    titles = by_watched.withColumns({"so_far": so_far, "enough": enough}).filter("enough").groupBy("title_id", "members").agg(
+        F.min("watched").alias("reach"), (F.col("members") - F.min("so_far")).alias("left_out")
+    )
+    titles = saved_table(titles, "title-audiences")
+    split = audience.select("title_id", "member_id", "watched").join(titles, "title_id")
+    first, others = split.filter("watched <= reach"), split.filter("watched > reach")
 
-    named = lambda df, side: df.select("member_id", F.col("title_id").alias(f"title_{side}"), F.col("members").alias(f"members_{side}"))
-    # The smaller audience comes first, so that counting in full reads as few members as possible.
+    named = lambda df, side: df.withColumnsRenamed({c: f"{c.removesuffix('_id')}_{side}" for c in titles.columns})
     smaller = F.struct("members_a", "title_a") < F.struct("members_b", "title_b")
-    met = named(first, "a").join(named(first, "b"), "member_id").filter(smaller & (part * F.col("members_a") >= F.col("members_b")))
-    pairs = met.drop("member_id").distinct()
-    both = pairs.join(audience.select(F.col("title_id").alias("title_a"), "member_id"), "title_a").join(
-        audience.select(F.col("title_id").alias("title_b"), "member_id"), ["title_b", "member_id"]
-    )
+    similar = smaller & (part * F.col("members_a") >= F.col("members_b"))
+    # Whoever both share without meeting here was left out by the title that reaches less far.
+    nearer = F.col("reach_a") <= F.col("reach_b")
+    most_others = F.when(nearer, F.col("left_out_a")).otherwise(F.col("left_out_b"))
+    # (part + 1) * shared >= members_a + members_b says the same as part * shared >= joint audience.
+    lacking = F.col("members_a") + F.col("members_b") - (part + 1) * most_others
+    met = named(first.drop("watched"), "a").join(named(first.drop("watched"), "b"), "member_id").filter(similar)
+    counts = met.groupBy("title_a", "title_b", lacking.alias("lacking")).agg(F.count("*").alias("shared"))
+    pairs = counts.filter((part + 1) * F.col("shared") >= F.col("lacking")).drop("lacking")
+    pairs = saved_table(pairs.join(named(titles, "a"), "title_a").join(named(titles, "b"), "title_b"), "title-pairs")
+
     keys = ["title_a", "title_b", "members_a", "members_b"]
-    shared = both.groupBy(*keys).agg(F.count("*").alias("shared"))
+    near, far = F.when(nearer, F.col("title_a")).otherwise(F.col("title_b")), F.when(nearer, F.col("title_b")).otherwise(F.col("title_a"))
+    also = (
+        pairs.select(*keys, near.alias("near"), far.alias("far"))
+        .join(others.select(F.col("title_id").alias("near"), "member_id"), "near")
+        .join(audience.select(F.col("title_id").alias("far"), "member_id"), ["far", "member_id"])
+    )
+    shared = pairs.select(*keys, "shared").unionAll(also.select(*keys, F.lit(1).cast("long"))).groupBy(*keys).agg(F.sum("shared").alias("shared"))
     joint = F.col("members_a") + F.col("members_b") - F.col("shared")
     found = shared.filter(part * F.col("shared") >= joint).withColumn("similarity", F.col("shared") / joint)
     in_order = F.col("title_a") < F.col("title_b")

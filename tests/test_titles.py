@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from tessera.plans import titles
 from tessera.plans.periods import daily_members, viewers_in_periods
 from tessera.plans.titles import completion_rate_smoothed, titles_with_shared_audience
 from tests import builders as B
@@ -27,6 +28,17 @@ def test_shared_audiences_match_brute_force(spark):
     assert {tuple(r) for r in titles_with_shared_audience(B.viewings(spark, rows)).collect()} == expected
 
 
+def test_audiences_that_meet_by_chance_are_not_compared_in_full(spark, monkeypatch):
+    saved, save = {}, titles.saved_table
+    monkeypatch.setattr(titles, "saved_table", lambda df, name: saved.setdefault(name, save(df, name)))
+    rng = random.Random(8)
+    rows = [{"title_id": t, "member_id": m} for t in range(60) for m in rng.sample(range(600), 30)]
+    rows += [{"title_id": 60, "member_id": r["member_id"]} for r in rows[:20]]
+    found = titles_with_shared_audience(B.viewings(spark, rows)).collect()
+    assert (0, 60, 30, 20, 20) in {tuple(r)[:5] for r in found}
+    assert saved["title-pairs"].count() < 300  # of 1,830 pairs, most of which share somebody
+
+
 def completions(rng, spread):
     """Viewings made up for the test: titles of all sizes with rates around 40 %."""
     rows = []
