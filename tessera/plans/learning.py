@@ -10,13 +10,16 @@
   unwatched catalogued titles per member.
 
 Training, scoring and the feature joins run distributed; only fitted model
-parameters live on the driver.
+parameters live on the driver, the factors of catalogued titles included.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -24,7 +27,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import with_position
@@ -42,6 +45,8 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 HELD_OUT_DIGIT = 0
+#: Members and titles whose products are computed at once.
+MEMBERS_AT_ONCE, TITLES_AT_ONCE = 1_024, 2_048
 
 
 def completion_features(
@@ -154,8 +159,7 @@ def title_recommendations(
     v = viewings(viewing_fact, ["member_id", "title_id", "seconds"]).filter(
         F.col("member_id").isNotNull() & F.col("title_id").isNotNull()
     )
-    # Saved once: ratings, the indexes, the depth bands and the final
-    # exclusion all read it, and none should rescan the fact table.
+    # Saved once: ratings and the indexes read it, and none should rescan the fact table.
     checkpoint_root(viewing_fact.sparkSession)
     watched = v.groupBy("member_id", "title_id").agg(
         F.sum(F.when(finite(F.col("seconds")) & (F.col("seconds") > 0), F.col("seconds"))).alias("s")
@@ -169,39 +173,85 @@ def title_recommendations(
     als = ALS(
         rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=20.0, seed=SEED,
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
+        checkpointInterval=2,  # frees the shuffle files of earlier iterations
     )
     model = als.fit(ratings)
     catalog = current_titles(title_dim).select("title_id")
-    outside = items.join(catalog, "title_id", "left_anti").count()
-    # A member needs n + (titles they watched) + (items outside the catalogue)
-    # candidates for the cut below to be exact. Members are grouped by watched
-    # count in powers of two and each group is asked for its own depth, so
-    # candidate rows stay within twice the watched pairs plus n + outside per
-    # member, however many titles the heaviest member watched.
-    per_user = (
-        watched.groupBy("member_id").agg(F.count(F.lit(1)).alias("watched"))
-        .join(users, "member_id")
-        .withColumn("band", F.ceil(F.log2(F.col("watched"))).cast("int"))
-    )
-    # One row per power of two: a few dozen rows at most reach the driver.
-    bands = per_user.groupBy("band").agg(F.max("watched").alias("most")).collect()
-    recs = model.recommendForUserSubset(per_user.select("user").filter(F.lit(False)), n)
-    for band in sorted(bands, key=lambda r: r.band):
-        subset = per_user.filter(F.col("band") == band.band).select("user")
-        part = model.recommendForUserSubset(subset, n + int(band.most) + int(outside))
-        recs = recs.unionByName(part)
-    recs = recs.select("user", F.explode("recommendations").alias("r"))
-    candidates = (
-        recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-        .join(users, "user")
-        .join(items, "item")
-    )
-    unwatched = candidates.join(catalog, "title_id").join(
-        watched.select("member_id", "title_id"), ["member_id", "title_id"], "left_anti"
-    )
-    w = Window.partitionBy("member_id").orderBy(F.col("score").desc(), F.col("title_id"))
-    ranked = unwatched.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-    return ranked.select("member_id", "rank", "title_id", "score")
+    titles = items.join(catalog, "title_id").join(model.itemFactors, F.col("item") == F.col("id"))
+    # About 60 bytes for each catalogued title, sent to every task.
+    factors = viewing_fact.sparkSession.sparkContext.broadcast(
+        by_length(titles.select("title_id", "item", "features").toPandas(), rank)
+    )
+    members = (
+        ratings.groupBy("user").agg(F.collect_list("item").alias("watched"))
+        .join(users, "user").join(model.userFactors, F.col("user") == F.col("id"))
+    )
+    return members.select("member_id", "features", "watched").mapInPandas(
+        lambda batches: _best_unwatched(batches, factors.value, n), "member_id long, rank int, title_id long, score float"
+    )
+
+
+def by_length(titles: pd.DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, item numbers and factors of titles, those with the longest factors first."""
+    factors = np.array(titles["features"].tolist(), np.float32).reshape(-1, rank)
+    order = np.lexsort((titles["title_id"], -np.linalg.norm(factors, axis=1)))
+    return titles["title_id"].to_numpy(np.int64)[order], titles["item"].to_numpy(np.int64)[order], factors[order]
+
+
+def _best_unwatched(batches: Iterator[pd.DataFrame], titles: tuple, n: int) -> Iterator[pd.DataFrame]:
+    ids, items, factors = titles
+    place = np.full(items.max(initial=0) + 1, -1)
+    place[items] = np.arange(len(items))
+    for batch in batches:
+        for start in range(0, len(batch), MEMBERS_AT_ONCE):
+            part = batch.iloc[start : start + MEMBERS_AT_ONCE]
+            rows = np.repeat(np.arange(len(part)), part["watched"].str.len())
+            watched = np.concatenate(part["watched"].tolist())
+            known = watched < len(place)
+            seen = rows[known], place[watched[known]]
+            row, title, score = best_titles(np.stack(part["features"].tolist()).astype(np.float32), factors, seen, ids, n)
+            first = np.searchsorted(row, row)
+            yield pd.DataFrame({
+                "member_id": part["member_id"].to_numpy()[row],
+                "rank": (np.arange(len(row)) - first + 1).astype(np.int32),
+                "title_id": ids[title],
+                "score": score,
+            })
+
+
+def best_titles(
+    members: np.ndarray, titles: np.ndarray, seen: tuple[np.ndarray, np.ndarray], ids: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` titles with the highest products of factors per member, without the ``seen``
+    (member, title) pairs: member, title and score, best first, ties by id.
+
+    Titles come by falling length of their factors. No product exceeds that of the two
+    lengths, so the search ends where no later title can reach a member's n-th best.
+    """
+    lengths = np.linalg.norm(members, axis=1)
+    row, title, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    least = np.full(len(members), -np.inf, np.float32)
+    for start in range(0, len(titles), TITLES_AT_ONCE):
+        block = titles[start : start + TITLES_AT_ONCE]
+        # A little more than the longest, as products are rounded.
+        if (least > lengths * np.linalg.norm(block[0]) * 1.0001 + 1e-6).all():
+            break
+        products = members @ block.T
+        here = (seen[1] >= start) & (seen[1] < start + len(block))
+        products[seen[0][here], seen[1][here] - start] = -np.inf
+        floor = least
+        if len(block) > n and np.isinf(least).any():
+            floor = np.maximum(least, np.partition(products, len(block) - n, axis=1)[:, len(block) - n])
+        new_row, new_title = np.nonzero((products >= floor[:, None]) & (products > -np.inf))
+        row, title = np.concatenate([row, new_row]), np.concatenate([title, new_title + start])
+        score = np.concatenate([score, products[new_row, new_title]])
+        order = np.lexsort((ids[title], -score, row))
+        row, title, score = row[order], title[order], score[order]
+        position = np.arange(len(row)) - np.searchsorted(row, row)
+        least[row[position == n - 1]] = score[position == n - 1]
+        kept = position < n
+        row, title, score = row[kept], title[kept], score[kept]
+    return row, title, score
 
 
 def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:

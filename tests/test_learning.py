@@ -1,6 +1,8 @@
 """Learned models: recommendation lists are complete and exclude what was
 watched; clusters cover every known member; scores are probabilities."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.plans import learning
@@ -44,3 +46,21 @@ def test_clusters_and_probabilities(spark):
     assert bad.count() == 0
     clean = tables.viewing_fact(spark, root).select("viewing_id").distinct()
     assert scored.select("viewing_id").distinct().count() == scored.count() == clean.count()
+
+
+def test_best_titles_match_brute_force(monkeypatch):
+    monkeypatch.setattr(learning, "TITLES_AT_ONCE", 16)
+    rng = np.random.default_rng(3)
+    # Lengths fall quickly, so that the search ends early; whole numbers make ties.
+    factors = np.round(rng.normal(size=(200, 4)) * 40 / np.arange(1, 201)[:, None]).astype(np.float32)
+    table = pd.DataFrame({"title_id": rng.permutation(200), "item": np.arange(200), "features": list(factors)})
+    ids, _, titles = learning.by_length(table, 4)
+    members = np.round(rng.normal(size=(30, 4)) * 5).astype(np.float32)
+    members[0] = 0
+    seen = np.nonzero(rng.random((30, 200)) < 0.3)
+    seen = np.append(seen[0], np.full(200, 1)), np.append(seen[1], np.arange(200))  # member 1 saw everything
+    row, title, score = learning.best_titles(members, titles, seen, ids, 10)
+    watched, products = set(zip(*map(np.ndarray.tolist, seen), strict=True)), members @ titles.T
+    for m in range(30):
+        left = sorted((-products[m, t], ids[t]) for t in range(200) if (m, t) not in watched)[:10]
+        assert [(-s, ids[t]) for r, t, s in zip(row, title, score, strict=True) if r == m] == left
