@@ -53,13 +53,14 @@ def overlaps(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     They meet by member and hour: the earlier viewing in each hour that it touches, the
     later one in that of its start. So even a member with very many viewings is spread
-    over hours, and only viewings close in time are compared.
+    over hours, and only viewings close in time are compared. Both sides are merged in
+    order: neither is small enough to be sent to every task.
     """
     hour = lambda at: F.unix_date(F.to_date(at)) * 24 + F.hour(at)
     hours = F.sequence(hour("started_at"), hour("ended_at"))
     x = earlier.filter("ended_at is not null").withColumn("hour", F.explode(hours)).alias("x")
     y = later.filter("ended_at is not null").withColumn("hour", hour("started_at")).alias("y")
-    met = x.join(y, (F.col("x.member_id") == F.col("y.member_id")) & (F.col("x.hour") == F.col("y.hour"))).filter(
+    met = x.join(y.hint("merge"), (F.col("x.member_id") == F.col("y.member_id")) & (F.col("x.hour") == F.col("y.hour"))).filter(
         "x.device_id <> y.device_id and y.started_at < x.ended_at"
         " and (x.started_at, x.viewing_id) < (y.started_at, y.viewing_id)"
     )
@@ -86,7 +87,7 @@ def start_parallel_devices(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = recent.read_latest(spark, before=batch_id)
-        fresh = running_times(batch).join(before, "viewing_id", "left_anti").persist()
+        fresh = running_times(batch).join(before.hint("merge"), "viewing_id", "left_anti").persist()
         try:
             found = overlaps(fresh, fresh).unionAll(overlaps(fresh, before)).unionAll(overlaps(before, fresh))
             pairs.write(found, batch_id)

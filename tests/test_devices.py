@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from tessera.streaming.devices import read_parallel_devices, start_parallel_devices
+from tessera.streaming.devices import overlaps, read_parallel_devices, start_parallel_devices
 from tessera.streaming.viewing import viewing_stream
 from tests import builders as B
 
@@ -65,3 +65,12 @@ def test_pairs_match_brute_force_after_stops(spark, tmp_path):
     kept = [spark.read.parquet(f"{checkpoint}/recent/batch_id={i}").count() for i in (3, 4)]
     assert 0 < kept[0] < 450
     assert kept[1] == 0
+
+
+def test_viewings_are_not_sent_to_every_task(spark, capsys):
+    few = spark.range(9).selectExpr(
+        "id as viewing_id", "id % 2 as member_id", "id as device_id",
+        "timestamp_ntz'2026-01-01' as started_at", "timestamp_ntz'2026-01-02' as ended_at",
+    )
+    overlaps(few, few).explain()
+    assert "Broadcast" not in capsys.readouterr().out
