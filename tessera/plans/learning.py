@@ -40,11 +40,14 @@ from tessera.plans.common import (
 )
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources import tables
+from tessera.sources.sinks import saved_table
 
 log = logging.getLogger(__name__)
 
 SEED = 42
 HELD_OUT_DIGIT = 0
+#: Viewings that one training task holds, about 250 bytes each.
+TASK_VIEWINGS = 500_000
 #: Members and titles whose products are computed at once.
 MEMBERS_AT_ONCE, TITLES_AT_ONCE = 1_024, 2_048
 
@@ -98,11 +101,21 @@ def train_completion_classifier(features: DataFrame):
     return model, auc
 
 
+def spread(features: DataFrame, rows: int = TASK_VIEWINGS) -> DataFrame:
+    """``features`` in so many partitions that none holds more than about ``rows``.
+
+    Training keeps its input in memory, where it is many times as large as in a file, and
+    reads it for every tree. Partitions sized by file or shuffle bytes would be too large.
+    """
+    tasks = max(features.sparkSession.sparkContext.defaultParallelism, -(-features.count() // rows))
+    return features.repartition(tasks)
+
+
 def completion_classifier(
     viewing_fact: DataFrame, title_dim: DataFrame, member_dim: DataFrame, model_dir: str | None = None
 ) -> DataFrame:
     """Completion probability for every viewing; saves the model when ``model_dir`` is given."""
-    features = completion_features(viewing_fact, title_dim, member_dim)
+    features = spread(saved_table(completion_features(viewing_fact, title_dim, member_dim), "completion-features"))
     model, auc = train_completion_classifier(features)
     log.warning("completion classifier: held-out area under ROC = %.4f", auc)
     if model_dir:

@@ -64,3 +64,9 @@ def test_best_titles_match_brute_force(monkeypatch):
     for m in range(30):
         left = sorted((-products[m, t], ids[t]) for t in range(200) if (m, t) not in watched)[:10]
         assert [(-s, ids[t]) for r, t, s in zip(row, title, score, strict=True) if r == m] == left
+
+
+def test_training_tasks_hold_a_bounded_number_of_viewings(spark):
+    parts = learning.spread(spark.range(5000).coalesce(1), rows=100)
+    sizes = parts.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 110
