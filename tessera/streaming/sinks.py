@@ -28,9 +28,9 @@ class BatchTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of every completed batch, with their ``batch_id``; none before the first."""
-        batches = self._complete(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The rows of every completed batch (before batch ``before``), with their ``batch_id``; none before the first."""
+        batches = {n: path for n, path in self._complete(spark).items() if before is None or n < before}
         if not batches:
             return spark.createDataFrame([], f"{self.schema}, batch_id int")
         return spark.read.option("basePath", self.path).parquet(*batches.values()).drop("attempt")

@@ -1,14 +1,13 @@
 """Streaming viewing jobs: a deduplicated fact table, hours per title and
 completion rates, kept current as delivery files land.
 
-All three share one stateful step. A streaming aggregation keyed by
-``viewing_id`` keeps, in the state store, the job's columns of the earliest
-delivery (smallest ``ingested_at``) and the first and last micro-batch in
-which the viewing was seen. In update mode a micro-batch emits the viewings it
-touched; those whose first and last batch are the current one are new, and
-only they flow on. The result does not depend on batching, on repeats landing
-in the same micro-batch, or on restarts, and late deliveries are never
-dropped (there is no watermark: every viewing id stays in state).
+All three share one step. Of each micro-batch, the earliest delivery of a viewing
+(smallest ``ingested_at``) is new if no earlier micro-batch held the viewing, and only
+new viewings flow on. The viewings seen so far are a table inside the checkpoint
+folder, to which each micro-batch adds its new ones. So they take disk, not memory,
+however many there are. The result does not depend on batching, on repeats landing in
+the same micro-batch, or on restarts, and late deliveries are never dropped (every
+viewing id is kept). A micro-batch reads all ids seen so far: prefer few large ones.
 
 Downstream results are kept as per-batch deltas in an exactly-once
 ``BatchTable`` and summed when read.
@@ -16,22 +15,28 @@ Downstream results are kept as per-batch deltas in an exactly-once
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.versions import first_deliveries
 from tessera.plans.common import finite_or_null, members_with_country, titles_with_genre
 from tessera.schemas import VIEWING_FACT
 from tessera.streaming.sinks import BatchTable
 
+
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{c} {VIEWING_FACT[c].dataType.simpleString()}" for c in columns)
+
+
 # What the jobs store of each micro-batch.
-_CLEAN = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in VIEWING_FACT)
+_CLEAN = _schema(VIEWING_FACT.fieldNames())
 _HOURS = "title_id long, viewings long, seconds double"
 _COMPLETIONS = "genre string, country string, completed long, total long"
 
-VIEWING_COLUMNS = [c for c in VIEWING_FACT.fieldNames() if c not in ("viewing_id", "ingested_at")]
+VIEWING_COLUMNS = [c for c in VIEWING_FACT.fieldNames() if c != "viewing_id"]
 
 
 def viewing_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
@@ -42,43 +47,45 @@ def viewing_stream(spark: SparkSession, source: str, **options: str) -> DataFram
     return spark.readStream.schema(VIEWING_FACT).options(**options).parquet(source)
 
 
-def first_delivery_updates(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per touched viewing: ``columns`` of its earliest delivery and the batches that saw it.
+def new_viewings(batch: DataFrame, columns: Sequence[str], seen: DataFrame) -> DataFrame:
+    """``columns`` of the earliest delivery of each viewing in ``batch`` that is not in ``seen``.
 
-    Only these columns are kept in state.
+    Both sides are merged in order: ``seen`` may be far larger than its files.
     """
-    marked = stream.withColumn("_batch_time", F.current_timestamp())
-    return marked.groupBy("viewing_id").agg(
-        *[F.min_by(c, "ingested_at").alias(c) for c in columns],
-        F.min("ingested_at").alias("ingested_at"),
-        F.min("_batch_time").alias("_first_batch"),
-        F.max("_batch_time").alias("_last_batch"),
-    )
-
+    first = first_deliveries(batch, ["viewing_id", *columns]).alias("first")
+    known = seen.select("viewing_id").alias("known")
+    same = F.col("first.viewing_id").eqNullSafe(F.col("known.viewing_id"))
+    return first.join(known.hint("merge"), same, "left_anti")
 
-def new_viewings(updates: DataFrame) -> DataFrame:
-    """The rows of a micro-batch's updates that are seen for the first time."""
-    fresh = updates.filter(F.col("_first_batch") == F.col("_last_batch"))
-    return fresh.drop("_first_batch", "_last_batch")
-
-
-def _start(updates: DataFrame, handle, checkpoint: str, trigger: dict) -> StreamingQuery:
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_viewings(batch).persist()
-        try:
-            handle(fresh, batch_id)
-        finally:
-            fresh.unpersist()
 
+def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
     return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
+def _start_totals(
+    stream: DataFrame,
+    columns: Sequence[str],
+    totals: Callable[[DataFrame], DataFrame],
+    sink: BatchTable,
+    checkpoint: str,
+    trigger: dict,
+) -> StreamingQuery:
+    """Write the ``totals`` of each micro-batch's new viewings, of which ``columns`` are kept."""
+    seen = BatchTable(f"{checkpoint}/seen", _schema(["viewing_id", *columns]))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = seen.write(new_viewings(batch, columns, seen.read(spark, before=batch_id)), batch_id)
+        sink.write(totals(spark.read.schema(seen.schema).parquet(path)), batch_id)
+
+    return _start(stream.select("viewing_id", "ingested_at", *columns), on_batch, checkpoint, trigger)
+
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -86,8 +93,15 @@ def start_viewing_dedup(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append each viewing once, with the values of its first delivery."""
-    sink = BatchTable(table, _CLEAN)
-    return _start(first_delivery_updates(stream, VIEWING_COLUMNS), sink.write, checkpoint, trigger)
+    clean = BatchTable(table, _CLEAN)
+    seen = BatchTable(f"{checkpoint}/seen", _schema(["viewing_id"]))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = clean.write(new_viewings(batch, VIEWING_COLUMNS, seen.read(spark, before=batch_id)), batch_id)
+        seen.write(spark.read.schema(seen.schema).parquet(path), batch_id)
+
+    return _start(stream, on_batch, checkpoint, trigger)
 
 
 def read_clean_viewings(spark: SparkSession, table: str) -> DataFrame:
@@ -98,16 +112,14 @@ def start_hours_per_title(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep per-title viewing counts and hours, counting each viewing once."""
-    sink = BatchTable(table, _HOURS)
 
-    def handle(fresh: DataFrame, batch_id: int) -> None:
-        delta = fresh.filter(F.col("title_id").isNotNull()).groupBy("title_id").agg(
+    def totals(fresh: DataFrame) -> DataFrame:
+        return fresh.filter(F.col("title_id").isNotNull()).groupBy("title_id").agg(
             F.count(F.lit(1)).alias("viewings"),
             F.sum(finite_or_null(F.col("seconds"))).alias("seconds"),
         )
-        sink.write(delta, batch_id)
 
-    return _start(first_delivery_updates(stream, ["title_id", "seconds"]), handle, checkpoint, trigger)
+    return _start_totals(stream, ["title_id", "seconds"], totals, BatchTable(table, _HOURS), checkpoint, trigger)
 
 
 def read_hours_per_title(spark: SparkSession, table: str) -> DataFrame:
@@ -127,20 +139,18 @@ def start_completion_by_genre_country(
 ) -> StreamingQuery:
     """Keep completed and total viewings per (genre, country) against the
     current title and member tables, read once and held fixed for the run."""
-    sink = BatchTable(table, _COMPLETIONS)
     genres = titles_with_genre(title_dim).persist()
     countries = members_with_country(member_dim).persist()
 
-    def handle(fresh: DataFrame, batch_id: int) -> None:
+    def totals(fresh: DataFrame) -> DataFrame:
         matched = fresh.join(genres, "title_id").join(countries, "member_id")
-        delta = matched.groupBy("genre", "country").agg(
+        return matched.groupBy("genre", "country").agg(
             F.count_if(F.col("completed") == 1).alias("completed"),
             F.count(F.lit(1)).alias("total"),
         )
-        sink.write(delta, batch_id)
 
-    updates = first_delivery_updates(stream, ["member_id", "title_id", "completed"])
-    return _start(updates, handle, checkpoint, trigger)
+    columns = ["member_id", "title_id", "completed"]
+    return _start_totals(stream, columns, totals, BatchTable(table, _COMPLETIONS), checkpoint, trigger)
 
 
 def read_completion_by_genre_country(spark: SparkSession, table: str) -> DataFrame:

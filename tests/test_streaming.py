@@ -3,9 +3,12 @@
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from tessera.streaming import store as store_stream
 from tessera.streaming import text as text_stream
 from tessera.streaming import viewing as viewing_stream
+from tessera.streaming.sinks import BatchTable
 from tests import builders as B
 
 T = dt.datetime(2026, 1, 5)
@@ -78,3 +81,32 @@ def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
         store_stream.read_store_records,
     ):
         assert read(spark, missing).count() == 0
+
+
+def test_records_seen_so_far_are_not_kept_in_memory(spark, tmp_path):
+    base = _fresh(tmp_path)
+    _land(spark, f"{base}/viewings", [dict(viewing_id=1, title_id=1, member_id=1)], "arrival-0")
+    viewings = viewing_stream.viewing_stream(spark, f"{base}/viewings", recursiveFileLookup="true")
+    titles, members = B.titles(spark, [dict(title_id=1)]), B.members(spark, [dict(member_id=1)])
+    queries = [
+        viewing_stream.start_viewing_dedup(viewings, f"{base}/clean", f"{base}/ck-clean"),
+        viewing_stream.start_hours_per_title(viewings, f"{base}/hours", f"{base}/ck-hours"),
+        viewing_stream.start_completion_by_genre_country(viewings, titles, members, f"{base}/rates", f"{base}/ck-rates"),
+    ]
+    for query in queries:
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == 1
+        assert not query.lastProgress["stateOperators"]
+
+
+def test_a_replayed_batch_sees_only_the_viewings_of_earlier_batches(spark, tmp_path):
+    seen = BatchTable(_fresh(tmp_path), "viewing_id long")
+    for batch_id, ids in enumerate([[1, None], [2]]):
+        seen.write(spark.createDataFrame([(i,) for i in ids], seen.schema), batch_id)
+    batch = B.viewings(spark, [dict(viewing_id=i, seconds=1.0, ingested_at=_at(1)) for i in (1, 2, 2, 3)])
+    batch = batch.unionByName(batch.limit(1).withColumn("viewing_id", F.lit(None).cast("long")))
+    new = lambda before: sorted(
+        r.viewing_id for r in viewing_stream.new_viewings(batch, ["seconds"], seen.read(spark, before=before)).collect()
+    )
+    assert new(1) == [2, 3]
+    assert new(2) == [3]
