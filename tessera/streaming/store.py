@@ -5,10 +5,10 @@ Two queries read the same landing folder, each with its own checkpoint, so a
 file processed before a stop is never processed again:
 
 * rejects are stateless and go to Spark's exactly-once Parquet file sink;
-* good records are de-duplicated in the state store, keyed by their 21
-  fields and keeping the smallest (file, line_no) seen so far, whatever order
-  files arrive in. Each micro-batch records the keys it changed in an
-  exactly-once ``BatchTable``; the current table is the latest version per key.
+* of good records that repeat all 21 fields, each micro-batch keeps the one with
+  the smallest (file, line_no) and appends it to an exactly-once ``BatchTable``.
+  The current table keeps the smallest of all batches, whatever order files
+  arrive in. So no record has to stay in memory between micro-batches.
 """
 
 from __future__ import annotations
@@ -50,11 +50,14 @@ def start_store_records(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     good = classify_store_lines(stream).filter(F.col("kind") == "good")
-    first = good.groupBy("fields").agg(F.min(F.struct("file", "line_no")).alias("first"))
     sink = BatchTable(table, _FIRSTS)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch.groupBy("fields").agg(F.min(F.struct("file", "line_no")).alias("first")), batch_id)
+
     return (
-        first.writeStream.outputMode("update")
-        .foreachBatch(sink.write)
+        good.select("fields", "file", "line_no")
+        .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -63,9 +66,8 @@ def start_store_records(
 
 def read_store_records(spark: SparkSession, table: str) -> DataFrame:
     """The typed sales table: per distinct record its smallest (file, line_no)."""
-    versions = BatchTable(table, _FIRSTS).read(spark)
-    latest = versions.groupBy("fields").agg(F.max_by("first", "batch_id").alias("first"))
-    kept = latest.select(
+    firsts = BatchTable(table, _FIRSTS).read(spark)
+    kept = firsts.groupBy("fields").agg(F.min("first").alias("first")).select(
         F.col("first.file").alias("file"), F.col("first.line_no").alias("line_no"), "fields"
     )
     return typed_records(kept)

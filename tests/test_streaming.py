@@ -87,11 +87,14 @@ def test_records_seen_so_far_are_not_kept_in_memory(spark, tmp_path):
     base = _fresh(tmp_path)
     _land(spark, f"{base}/viewings", [dict(viewing_id=1, title_id=1, member_id=1)], "arrival-0")
     viewings = viewing_stream.viewing_stream(spark, f"{base}/viewings", recursiveFileLookup="true")
+    B.store_lines(spark, ["blank"]).write.parquet(f"{base}/lines")
+    lines = store_stream.store_stream(spark, f"{base}/lines")
     titles, members = B.titles(spark, [dict(title_id=1)]), B.members(spark, [dict(member_id=1)])
     queries = [
         viewing_stream.start_viewing_dedup(viewings, f"{base}/clean", f"{base}/ck-clean"),
         viewing_stream.start_hours_per_title(viewings, f"{base}/hours", f"{base}/ck-hours"),
         viewing_stream.start_completion_by_genre_country(viewings, titles, members, f"{base}/rates", f"{base}/ck-rates"),
+        store_stream.start_store_records(lines, f"{base}/sales", f"{base}/ck-sales"),
     ]
     for query in queries:
         query.awaitTermination()
