@@ -17,11 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.versions import first_deliveries
 from tessera.plans.common import finite_or_null, members_with_country, titles_with_genre
 from tessera.schemas import VIEWING_FACT
 from tessera.streaming.sinks import BatchTable
@@ -50,12 +49,15 @@ def viewing_stream(spark: SparkSession, source: str, **options: str) -> DataFram
 def new_viewings(batch: DataFrame, columns: Sequence[str], seen: DataFrame) -> DataFrame:
     """``columns`` of the earliest delivery of each viewing in ``batch`` that is not in ``seen``.
 
-    Both sides are merged in order: ``seen`` may be far larger than its files.
+    Deliveries are dealt out and sorted by viewing once, and merged with ``seen`` in that
+    order: ``seen`` may be far larger than its files. Viewings without an id count as one.
     """
-    first = first_deliveries(batch, ["viewing_id", *columns]).alias("first")
-    known = seen.select("viewing_id").alias("known")
-    same = F.col("first.viewing_id").eqNullSafe(F.col("known.viewing_id"))
-    return first.join(known.hint("merge"), same, "left_anti")
+    keys = ["_id", "_no_id"]
+    keyed = lambda df: df.withColumns({"_id": F.coalesce("viewing_id", F.lit(0)), "_no_id": F.isnull("viewing_id")})
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("ingested_at"))
+    first = keyed(batch).withColumn("_delivery", F.row_number().over(in_order)).filter("_delivery = 1")
+    known = keyed(seen.select("viewing_id")).select(*keys)
+    return first.join(known.hint("merge"), keys, "left_anti").select("viewing_id", *columns)
 
 
 def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -113,3 +113,13 @@ def test_a_replayed_batch_sees_only_the_viewings_of_earlier_batches(spark, tmp_p
     )
     assert new(1) == [2, 3]
     assert new(2) == [3]
+
+
+def test_deliveries_are_dealt_out_once_to_find_the_new_ones(spark):
+    batch = B.viewings(spark, [dict(viewing_id=i, ingested_at=_at(1)) for i in (1, 2)]).repartition(3)
+    seen = spark.createDataFrame([(1,), (None,)], "viewing_id long")
+    new = viewing_stream.new_viewings(batch, viewing_stream.VIEWING_COLUMNS, seen)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    # One for the deliveries and one for the ids seen before.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert [r.viewing_id for r in new.collect()] == [2]
