@@ -1,13 +1,14 @@
-"""Streaming viewing jobs: a deduplicated fact table, hours per title and
-completion rates, kept current as delivery files land.
+"""Streaming viewing jobs: a deduplicated fact table, hours per title, completion
+rates and hours per title and clock hour, kept current as delivery files land.
 
-All three share one step. Of each micro-batch, the earliest delivery of a viewing
+All share one step. Of each micro-batch, the earliest delivery of a viewing
 (smallest ``ingested_at``) is new if no earlier micro-batch held the viewing, and only
 new viewings flow on. The viewings seen so far are a table inside the checkpoint
 folder, to which each micro-batch adds its new ones. So they take disk, not memory,
 however many there are. The result does not depend on batching, on repeats landing in
 the same micro-batch, or on restarts, and late deliveries are never dropped (every
 viewing id is kept). A micro-batch reads all ids seen so far: prefer few large ones.
+Only the hourly job has a watermark: it drops late deliveries, and reads no older ids.
 
 Downstream results are kept as per-batch deltas in an exactly-once
 ``BatchTable`` and summed when read.
@@ -34,6 +35,11 @@ def _schema(columns: Sequence[str]) -> str:
 _CLEAN = _schema(VIEWING_FACT.fieldNames())
 _HOURS = "title_id long, viewings long, seconds double"
 _COMPLETIONS = "genre string, country string, completed long, total long"
+_HOURLY = "hour_start timestamp_ntz, title_id long, viewings long, seconds double"
+_CLOSINGS = "closed_until timestamp_ntz, latest_start timestamp_ntz"
+
+# Where the watermark of a stream begins.
+_NEVER = "1970-01-01 00:00:00"
 
 VIEWING_COLUMNS = [c for c in VIEWING_FACT.fieldNames() if c != "viewing_id"]
 
@@ -60,9 +66,16 @@ def new_viewings(batch: DataFrame, columns: Sequence[str], seen: DataFrame) -> D
     return first.join(known.hint("merge"), keys, "left_anti").select("viewing_id", *columns)
 
 
-def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict,
+    output_mode: str = "append",
+) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -167,43 +180,58 @@ def read_completion_by_genre_country(spark: SparkSession, table: str) -> DataFra
 
 def start_hourly_hours(
     stream: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     lateness: str = "6 hours",
     trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Hours per title per event-time hour of ``started_at``.
 
-    An hour is closed, and written once, when the watermark (latest start seen
-    minus ``lateness``) passes its end; records older than the watermark are
-    dropped, and repeats within the lateness allowance count once. Output goes
-    to Spark's exactly-once Parquet file sink.
+    An hour is closed, and can be read from then on, when the watermark (latest start
+    seen minus ``lateness``) passes its end; records older than the watermark are
+    dropped, and repeats within the lateness allowance count once. As usual, a
+    micro-batch takes the watermark from those before it, and what it closes is closed
+    for the next one. Viewings and the hours of each micro-batch are kept on disk: in
+    memory they would take as much as a whole micro-batch.
     """
-    # Watermarks need a zoned timestamp; with a UTC session the wall clock is unchanged.
-    timed = stream.withColumn("event_time", F.col("started_at").cast("timestamp"))
-    watermarked = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
-        ["viewing_id"]
-    )
-    hourly = watermarked.groupBy(F.window("event_time", "1 hour").alias("hour"), "title_id").agg(
-        F.count(F.lit(1)).alias("viewings"),
-        (F.sum(finite_or_null(F.col("seconds"))) / 3600.0).alias("hours"),
-    )
-    out = hourly.select(
-        F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
-        "title_id",
-        "viewings",
-        "hours",
-    )
-    return (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
+    columns = ["title_id", "seconds", "started_at"]
+    seen = BatchTable(f"{checkpoint}/seen", _schema(["viewing_id", *columns]))
+    hourly, closings = BatchTable(table, _HOURLY), BatchTable(f"{table}/closings", _CLOSINGS)
+    allowance = F.expr(f"interval {lateness}")
 
-def read_hourly_hours(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = closings.read_latest(spark, before=batch_id).select(
+            F.col("closed_until").cast("string"), F.col("latest_start").cast("string")
+        ).first()
+        closed, latest = (F.lit(at).cast("timestamp_ntz") for at in before or (_NEVER, None))
+        known = seen.read(spark, before=batch_id).filter(F.col("started_at") > closed - allowance)
+        path = seen.write(new_viewings(batch.filter(F.col("started_at") > closed), columns, known), batch_id)
+        fresh = spark.read.schema(seen.schema).parquet(path)
+        totals = fresh.groupBy(F.window("started_at", "1 hour")["start"].alias("hour_start"), "title_id").agg(
+            F.count(F.lit(1)).alias("viewings"), F.sum(finite_or_null(F.col("seconds"))).alias("seconds")
+        )
+        hourly.write(totals, batch_id)
+        now = fresh.agg(
+            F.greatest(closed, latest - allowance).alias("closed_until"),
+            F.greatest(F.max("started_at"), latest).alias("latest_start"),
+        )
+        closings.write(now, batch_id)
+
+    # Spark runs a last micro-batch, without records, to close hours if the watermark has moved and the
+    # stream has state. The latest start is such state, of one row; the viewings need none.
+    timed = stream.select(F.col("started_at").cast("timestamp").alias("event_time")).withWatermark("event_time", lateness)
+    latest_start = timed.agg(F.max("event_time")).select()
+    viewings = stream.select("viewing_id", "ingested_at", *columns)
+    both = viewings.unionByName(latest_start, allowMissingColumns=True)
+    return _start(both, on_batch, checkpoint, trigger, "update")
+
+
+def read_hourly_hours(spark: SparkSession, table: str) -> DataFrame:
+    """The closed hours."""
+    closed = BatchTable(f"{table}/closings", _CLOSINGS).read(spark).agg(F.max("closed_until").alias("closed_until"))
+    hour_end = F.col("hour_start") + F.expr("interval 1 hour")
+    hours = BatchTable(table, _HOURLY).read(spark).withColumn("hour_end", hour_end)
+    return hours.join(F.broadcast(closed), F.col("hour_end") <= F.col("closed_until")).groupBy(
+        "hour_start", "hour_end", "title_id"
+    ).agg(F.sum("viewings").alias("viewings"), (F.sum("seconds") / 3600.0).alias("hours"))

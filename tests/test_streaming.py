@@ -53,6 +53,29 @@ def test_hourly_hours_close_hours_once_and_drop_late_records(spark, tmp_path):
     assert got == [(_at(10), 1, 2, 1.5), (_at(11), 2, 1, 0.25)]
 
 
+def test_hourly_hours_keep_no_viewings_in_memory(spark, tmp_path):
+    base = _fresh(tmp_path)
+    _land(spark, f"{base}/land", [dict(viewing_id=i, title_id=i, started_at=_at(i)) for i in range(30)], "arrival-0")
+    stream = viewing_stream.viewing_stream(spark, f"{base}/land", recursiveFileLookup="true")
+    query = viewing_stream.start_hourly_hours(stream, f"{base}/hourly", f"{base}/ck")
+    query.awaitTermination()
+    assert max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) == 1
+    # The latest start is 05:00 on the next day, so all hours up to 23:00 are closed.
+    assert viewing_stream.read_hourly_hours(spark, f"{base}/hourly").count() == 23
+
+
+def test_hourly_hours_take_the_watermark_from_earlier_batches(spark, tmp_path):
+    base = _fresh(tmp_path)
+    starts = [(1, _at(10)), (2, _at(20)), (3, _at(11)), (1, _at(10)), (4, _at(12)), (5, _at(21)), (6, _at(13))]
+    for i, (viewing, at) in enumerate(starts):
+        _land(spark, f"{base}/land", [dict(viewing_id=viewing, title_id=1, seconds=3600.0, started_at=at)], f"arrival-{i}")
+    stream = viewing_stream.viewing_stream(spark, f"{base}/land", maxFilesPerTrigger="1", recursiveFileLookup="true")
+    viewing_stream.start_hourly_hours(stream, f"{base}/hourly", f"{base}/ck").awaitTermination()
+    got = sorted((r.hour_start, r.viewings, r.hours) for r in viewing_stream.read_hourly_hours(spark, f"{base}/hourly").collect())
+    # 11:00 lands right after the record that moves the watermark to 14:00, 12:00 and 13:00 land later.
+    assert got == [(_at(10), 1, 1.0), (_at(11), 1, 1.0)]
+
+
 def test_dedup_keeps_first_delivery_across_restarts(spark, tmp_path):
     base = _fresh(tmp_path)
     land, table, ck = f"{base}/land", f"{base}/clean", f"{base}/ck"
@@ -76,6 +99,7 @@ def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
     for read in (
         viewing_stream.read_clean_viewings,
         viewing_stream.read_hours_per_title,
+        viewing_stream.read_hourly_hours,
         viewing_stream.read_completion_by_genre_country,
         text_stream.read_word_count,
         store_stream.read_store_records,
